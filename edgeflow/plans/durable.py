@@ -122,7 +122,7 @@ class RoundStore:
     def load(self, n: int) -> DataFrame:
         return self.spark.read.parquet(self._round_path(n))
 
-    def load_all(self, upto: int) -> DataFrame | None:
-        """All finished rounds 0..upto as one table (columns of each round)."""
+    def load_all(self, upto: int) -> DataFrame:
+        """Rounds 0..upto as one table, with the round number in column ``round``."""
         paths = [self._round_path(i) for i in range(upto + 1)]
-        return self.spark.read.parquet(*paths) if paths else None
+        return self.spark.read.option("basePath", self.folder).parquet(*paths)

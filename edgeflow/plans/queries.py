@@ -108,3 +108,221 @@ def follows_text_export(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_output_dir(spark, "follows_text")
     write_edges_text(_edges(spark, folder), out)
     return spark.read.text(out).select(F.col("value"))
+
+
+# --- durable stores for iterative queries ------------------------------------
+
+def _store(spark: SparkSession, folder: str, name: str, **params):
+    """Round store keyed by the query, its parameters and the identity of its input files."""
+    from edgeflow.plans.durable import RoundStore, input_fingerprint
+
+    fp = input_fingerprint(spark, T.table_path(folder, "follows"))
+    return RoundStore.for_job(spark, name, input=fp, **params)
+
+
+# --- closed walks and two-hop paths ------------------------------------------
+
+def two_hop_paths(spark: SparkSession, folder: str, max_id: int | None = None) -> DataFrame:
+    from edgeflow.operators import triangles
+
+    return triangles.two_hop_paths(_edges(spark, folder), max_id)
+
+
+def two_hop_paths_no_return(spark: SparkSession, folder: str, max_id: int | None = None) -> DataFrame:
+    from edgeflow.operators import triangles
+
+    return triangles.two_hop_paths(_edges(spark, folder), max_id, exclude_returns=True)
+
+
+def closed_walk_count(spark: SparkSession, folder: str, max_id: int | None = None) -> DataFrame:
+    from edgeflow.operators import triangles
+
+    return triangles.closed_walks(_edges(spark, folder), max_id)
+
+
+def closed_walk_count_no_return(spark: SparkSession, folder: str, max_id: int | None = None) -> DataFrame:
+    from edgeflow.operators import triangles
+
+    return triangles.closed_walks(_edges(spark, folder), max_id, exclude_returns=True)
+
+
+def closed_walks_per_edge(spark: SparkSession, folder: str, max_id: int | None = None) -> DataFrame:
+    from edgeflow.operators import triangles
+
+    return triangles.closed_walks_per_edge(_edges(spark, folder), max_id)
+
+
+def closed_walks_per_vertex(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import triangles
+
+    return triangles.closed_walks_per_vertex(_edges(spark, folder))
+
+
+def directed_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import triangles
+
+    return triangles.directed_triangles(_edges(spark, folder))
+
+
+# --- shortest paths -----------------------------------------------------------
+
+SOURCES = (1, 2)
+MAX_HOPS = 10
+WIDE_COLUMNS = {"d1": 1, "d2": 2}
+LABELS = {"d1": "D1", "d2": "D2"}
+
+
+def _distances(spark: SparkSession, folder: str, sources=SOURCES, max_hops: int | None = MAX_HOPS) -> DataFrame:
+    from edgeflow.operators import paths
+
+    store = _store(spark, folder, "shortest_paths", sources=sorted(set(sources)), max_hops=max_hops)
+    return paths.shortest_paths(_edges(spark, folder), sources, max_hops, store)
+
+
+def seed_distances(spark: SparkSession, folder: str, sources=SOURCES) -> DataFrame:
+    from edgeflow.operators import paths
+
+    return paths.seed_distances(_edges(spark, folder), sources)
+
+
+def expand_distances(spark: SparkSession, folder: str, sources=SOURCES) -> DataFrame:
+    from edgeflow.operators import paths
+
+    e = _edges(spark, folder)
+    return paths.expand_distances(paths.seed_distances(e, sources), e)
+
+
+def merge_distances_one_round(spark: SparkSession, folder: str, sources=SOURCES) -> DataFrame:
+    from edgeflow.operators import paths
+
+    e = _edges(spark, folder)
+    seeds = paths.seed_distances(e, sources)
+    return paths.merge_distances(seeds, paths.expand_distances(seeds, e))
+
+
+def shortest_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return _distances(spark, folder)
+
+
+def shortest_paths_unbounded(spark: SparkSession, folder: str) -> DataFrame:
+    return _distances(spark, folder, max_hops=None)
+
+
+def distance_table(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import paths
+
+    return paths.distance_table(_distances(spark, folder), E.vertices(_edges(spark, folder)), WIDE_COLUMNS)
+
+
+def labelled_distances(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import paths
+
+    return paths.labelled_distances(distance_table(spark, folder), LABELS)
+
+
+def max_distance(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import paths
+
+    return paths.max_distance(_distances(spark, folder), SOURCES)
+
+
+def distance_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import paths
+
+    return paths.distance_distribution(_distances(spark, folder))
+
+
+def reached_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import paths
+
+    return paths.reached_counts(_distances(spark, folder), SOURCES)
+
+
+# --- components ---------------------------------------------------------------
+
+def weakly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import components
+
+    return components.weakly_connected_components(_edges(spark, folder), _store(spark, folder, "wcc"))
+
+
+# --- ranks --------------------------------------------------------------------
+
+ROUNDS = 10
+
+
+def _rank_store(spark: SparkSession, folder: str, rounds: int = ROUNDS, damping: float = 1.0):
+    from edgeflow.operators import pagerank as P
+
+    store = _store(spark, folder, "pagerank", damping=damping)
+    store, last = P.pagerank_rounds(_edges(spark, folder), rounds, damping, store)
+    return store, last
+
+
+def initial_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import pagerank as P
+
+    return P.initial_ranks(_edges(spark, folder))
+
+
+def rank_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import pagerank as P
+
+    return P.rank_contributions(_edges(spark, folder))
+
+
+def dangling_share(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import pagerank as P
+
+    return P.dangling_share(_edges(spark, folder))
+
+
+def pagerank_one_round(spark: SparkSession, folder: str) -> DataFrame:
+    store, _ = _rank_store(spark, folder, rounds=1)
+    return store.load(1).select("id", "pr")
+
+
+def pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten undamped rounds; the final ranks are also written as a table beside the rounds."""
+    from edgeflow.plans.durable import path_exists
+
+    store, last = _rank_store(spark, folder)
+    table = f"{store.folder}/final"
+    if not path_exists(spark, f"{table}/_SUCCESS"):
+        store.load(last).select("id", "pr").write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
+def rank_mass_by_round(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import pagerank as P
+
+    store, last = _rank_store(spark, folder)
+    return P.rank_mass_by_round(store, last)
+
+
+def pagerank_first_n(spark: SparkSession, folder: str, n: int = 101) -> DataFrame:
+    from edgeflow.operators import pagerank as P
+
+    store, last = _rank_store(spark, folder)
+    return P.first_n(store.load(last).select("id", "pr"), n)
+
+
+def pagerank_top_accounts(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
+    store, last = _rank_store(spark, folder)
+    top = degrees.top_by(store.load(last).select("id", "pr"), "pr", n)
+    handles = T.accounts(spark, folder, ["account_id", "handle"]).select(
+        F.col("account_id").alias("id"), F.btrim("handle").alias("handle")
+    )
+    return top.join(handles, "id", "left").select(F.col("rank").cast("int"), "id", "pr", "handle")
+
+
+def pagerank_converged(spark: SparkSession, folder: str, tolerance: float = 1e-10, max_rounds: int = 100) -> DataFrame:
+    from edgeflow.operators import pagerank as P
+
+    store = _store(spark, folder, "pagerank", damping=1.0)
+    return P.pagerank_converged(_edges(spark, folder), tolerance, max_rounds, store)
+
+
+def pagerank_damped(spark: SparkSession, folder: str, damping: float = 0.85, rounds: int = ROUNDS) -> DataFrame:
+    store, last = _rank_store(spark, folder, rounds, damping)
+    return store.load(last).select("id", "pr")
