@@ -326,3 +326,113 @@ def pagerank_converged(spark: SparkSession, folder: str, tolerance: float = 1e-1
 def pagerank_damped(spark: SparkSession, folder: str, damping: float = 0.85, rounds: int = ROUNDS) -> DataFrame:
     store, last = _rank_store(spark, folder, rounds, damping)
     return store.load(last).select("id", "pr")
+
+
+# --- raw edge files -----------------------------------------------------------
+
+def parse_edge_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.sources import edge_files as EF
+
+    return EF.parse_lines(T.edge_lines(spark, folder), csv=False)
+
+
+def parse_edge_csv(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.sources import edge_files as EF
+
+    return EF.parse_lines(T.edge_lines(spark, folder), csv=True)
+
+
+def malformed_edge_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.sources import edge_files as EF
+
+    return EF.malformed_lines(T.edge_lines(spark, folder), csv=True)
+
+
+def _run_text_job(spark: SparkSession, folder: str, name: str, job, **kw) -> str:
+    from edgeflow.plans.durable import fresh_output_dir
+
+    out = fresh_output_dir(spark, name)
+    job(spark, T.table_path(folder, "edge_lines"), out, **kw)
+    return out
+
+
+def follower_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.plans import jobs
+    from edgeflow.sources.edge_files import read_tuple_text
+
+    out = _run_text_job(spark, folder, "follower_count_job", jobs.follower_count_job)
+    return read_tuple_text(spark, out, "id", "followers")
+
+
+def closed_walk_job(spark: SparkSession, folder: str, max_id: int = 65_000) -> DataFrame:
+    from edgeflow.plans import jobs
+
+    out = _run_text_job(spark, folder, "closed_walk_job", jobs.closed_walk_job, max_id=max_id)
+    return spark.read.text(out).select(F.col("value").cast("bigint").alias("closed_walks"))
+
+
+def closed_walk_no_return_job(spark: SparkSession, folder: str, max_id: int = 30_000) -> DataFrame:
+    from edgeflow.plans import jobs
+
+    out = _run_text_job(spark, folder, "closed_walk_no_return_job", jobs.closed_walk_no_return_job, max_id=max_id)
+    return spark.read.text(out).select(F.col("value").cast("bigint").alias("closed_walks"))
+
+
+def shortest_paths_job(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.plans import jobs
+    from edgeflow.sources.edge_files import read_tuple_text
+
+    out = _run_text_job(spark, folder, "shortest_paths_job", jobs.shortest_paths_job)
+    return read_tuple_text(spark, out, "label", "max_dist", key_type="string", value_type="int")
+
+
+def incremental_edge_ingest(spark: SparkSession, folder: str, steps: int = 4) -> DataFrame:
+    """Ingests the raw files in ``steps`` runs cut at quantiles of ``arrived_at``, then everything left."""
+    from edgeflow.plans.durable import fresh_output_dir
+    from edgeflow.sources.ingest import EdgeIngest
+
+    lines = T.edge_lines(spark, folder)
+    ingest = EdgeIngest(spark, fresh_output_dir(spark, "edge_ingest"))
+    micros = F.unix_micros(F.col("arrived_at").cast("timestamp")).cast("double")
+    probs = [i / steps for i in range(1, steps)]
+    for c in lines.select(micros.alias("t")).approxQuantile("t", probs, 0.01):
+        ingest.run(lines, as_of=F.timestamp_micros(F.lit(int(c))).cast("timestamp_ntz"))
+    ingest.run(lines)
+    return ingest.edges()
+
+
+# --- event feed ---------------------------------------------------------------
+
+def follows_event_merge(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.plans import jobs
+    from edgeflow.plans.durable import fresh_output_dir
+
+    table = fresh_output_dir(spark, "follows_merged")
+    jobs.apply_follow_events(spark, T.table_path(folder, "follows"), T.table_path(folder, "follow_events"), table)
+    return jobs.read_versioned(spark, table)
+
+
+def net_follower_change(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import events
+
+    return events.net_follower_change(T.follows(spark, folder, ["src", "dst", "followed_at"]), T.follow_events(spark, folder))
+
+
+def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import events
+
+    return events.late_event_report(T.follow_events(spark, folder))
+
+
+def unfollow_churn(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import events
+
+    return events.unfollow_churn(T.follow_events(spark, folder))
+
+
+def account_follow_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import events
+
+    return events.account_follow_summary(
+        T.accounts(spark, folder, ["account_id", "handle", "status"]), T.follows(spark, folder, ["src", "dst"])
+    )

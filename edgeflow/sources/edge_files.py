@@ -116,10 +116,12 @@ def write_edges_text(edges: DataFrame, path: str) -> None:
     edge_text_lines(edges).write.mode("overwrite").text(path)
 
 
-def read_tuple_text(spark: SparkSession, path: str, key: str, value: str, value_type: str = "bigint") -> DataFrame:
+def read_tuple_text(
+    spark: SparkSession, path: str, key: str, value: str, key_type: str = "bigint", value_type: str = "bigint"
+) -> DataFrame:
     """Reads ``(key,value)`` lines written by :func:`write_tuple_text`."""
     body = F.regexp_extract(F.col("value"), r"^\((.*)\)$", 1)
     return spark.read.text(path).select(
-        F.substring_index(body, ",", 1).cast("bigint").alias(key),
+        F.substring_index(body, ",", 1).cast(key_type).alias(key),
         F.substring_index(body, ",", -1).cast(value_type).alias(value),
     )
