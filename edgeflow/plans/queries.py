@@ -436,3 +436,44 @@ def account_follow_summary(spark: SparkSession, folder: str) -> DataFrame:
     return events.account_follow_summary(
         T.accounts(spark, folder, ["account_id", "handle", "status"]), T.follows(spark, folder, ["src", "dst"])
     )
+
+
+# --- streaming over the event feed -------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    from edgeflow.plans.durable import fresh_output_dir
+
+    base = fresh_output_dir(spark, name)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def event_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.streaming import events as S
+
+    table, ckpt = _stream_dirs(spark, "event_dedup")
+    S.run_event_dedup(S.event_stream(spark, T.table_path(folder, "follow_events")), table, ckpt)
+    return S.read_dedup_table(spark, table)
+
+
+def follower_count_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.streaming import events as S
+
+    table, ckpt = _stream_dirs(spark, "follower_count_stream")
+    S.run_follower_count_stream(S.event_stream(spark, T.table_path(folder, "follow_events")), table, ckpt)
+    return S.read_latest(spark, table, S.FOLLOWER_COUNT_SCHEMA)
+
+
+def hourly_follow_events_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.streaming import events as S
+
+    table, ckpt = _stream_dirs(spark, "hourly_follow_events")
+    S.run_hourly_counts_stream(S.event_stream(spark, T.table_path(folder, "follow_events")), table, ckpt)
+    return S.read_latest(spark, table, S.HOURLY_SCHEMA)
+
+
+def follow_rate_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.streaming import events as S
+
+    table, ckpt = _stream_dirs(spark, "follow_rate_watermarked")
+    S.run_follow_rate_watermarked(S.event_stream(spark, T.table_path(folder, "follow_events")), table, ckpt)
+    return spark.read.schema("window_start timestamp_ntz, window_end timestamp_ntz, follows bigint").parquet(table)
