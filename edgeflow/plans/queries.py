@@ -477,3 +477,69 @@ def follow_rate_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     table, ckpt = _stream_dirs(spark, "follow_rate_watermarked")
     S.run_follow_rate_watermarked(S.event_stream(spark, T.table_path(folder, "follow_events")), table, ckpt)
     return spark.read.schema("window_start timestamp_ntz, window_end timestamp_ntz, follows bigint").parquet(table)
+
+
+# --- sketches, neighbourhoods and learned scores ------------------------------
+
+def approx_distinct_followers(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import sketches
+
+    return sketches.approx_distinct_followers(_edges(spark, folder))
+
+
+def approx_follower_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import sketches
+
+    return sketches.approx_follower_quantiles(_edges(spark, folder))
+
+
+def heavy_hitter_followees(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import sketches
+
+    return sketches.heavy_hitter_followees(_edges(spark, folder))
+
+
+def approx_two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import sketches
+
+    return sketches.approx_two_hop_reach(_edges(spark, folder))
+
+
+def approx_closed_walks(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import sketches
+
+    return sketches.approx_closed_walks(_edges(spark, folder))
+
+
+def two_hop_neighbourhood_size(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import neighbourhood
+
+    return neighbourhood.two_hop_neighbourhood_size(_edges(spark, folder))
+
+
+def friend_of_friend_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import neighbourhood
+
+    return neighbourhood.friend_of_friend_suggestions(_edges(spark, folder))
+
+
+def common_followers_top(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import neighbourhood
+
+    return neighbourhood.common_followers_top(_edges(spark, folder))
+
+
+def suspended_account_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import scoring
+
+    scores, _ = scoring.suspended_account_scoring(T.accounts(spark, folder), T.follows(spark, folder, ["src", "dst"]))
+    return scores
+
+
+def follow_back_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import scoring
+
+    scores, _ = scoring.follow_back_prediction(
+        T.follows(spark, folder, ["src", "dst"]), T.follow_events(spark, folder), T.accounts(spark, folder)
+    )
+    return scores
