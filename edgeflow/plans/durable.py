@@ -24,8 +24,13 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared folder for checkpoints and round tables."""
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
+    """Return the shared folder for checkpoints and round tables.
+
+    The configured ``spark.checkpoint.dir`` comes first because it is stable
+    across driver restarts, which is what lets a rerun find earlier rounds.
+    Otherwise the context's checkpoint folder (set with ``setCheckpointDir``).
+    """
+    root = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
@@ -36,8 +41,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="edgeflow-ckpt-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(_CHECKPOINT_KEY, root)
-    return root
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def _fs_and_path(spark: SparkSession, path: str):
