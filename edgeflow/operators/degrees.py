@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from edgeflow.functions.events import strip_ws
 from edgeflow.operators.edges import vertex_degrees
 
 METHODS = ("count", "reduce", "fold", "aggregate", "group")
@@ -88,9 +89,38 @@ def top_by(df: DataFrame, value: str, n: int, id_col: str = "id") -> DataFrame:
 def top_followed_accounts(edges: DataFrame, accounts_df: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most-followed vertices with their trimmed handle (null when unknown)."""
     top = top_by(follower_count(edges), "followers", n)
-    handles = accounts_df.select(
-        F.col("account_id").alias("id"), F.btrim(F.col("handle")).alias("handle")
-    )
+    handles = accounts_df.select(F.col("account_id").alias("id"), strip_ws(F.col("handle")).alias("handle"))
     return top.join(handles, "id", "left").select(
         F.col("rank").cast("int"), "id", "followers", "handle"
     )
+
+# DuckDB over ``follows``: edges out of every follower.
+FOLLOWING_COUNT_SQL = """
+SELECT src AS id, count(*) AS following
+FROM follows WHERE src IS NOT NULL AND dst IS NOT NULL
+GROUP BY src
+"""
+
+# Every vertex with its in- and out-degree, zeros included.
+DEGREE_TABLE_SQL = """
+WITH e AS (SELECT src, dst FROM follows WHERE src IS NOT NULL AND dst IS NOT NULL),
+t AS (SELECT src AS id, 0 AS i, 1 AS o FROM e UNION ALL SELECT dst, 1, 0 FROM e)
+SELECT id, sum(i)::BIGINT AS followers, sum(o)::BIGINT AS following FROM t GROUP BY id
+"""
+
+# How many vertices have each follower count.
+FOLLOWER_COUNT_HISTOGRAM_SQL = """
+WITH e AS (SELECT src, dst FROM follows WHERE src IS NOT NULL AND dst IS NOT NULL),
+t AS (SELECT src AS id, 0 AS i FROM e UNION ALL SELECT dst, 1 FROM e),
+d AS (SELECT id, sum(i)::BIGINT AS followers FROM t GROUP BY id)
+SELECT followers, count(*) AS accounts FROM d GROUP BY followers
+"""
+
+# The 100 most-followed accounts, ties by smaller id, with trimmed handles.
+TOP_FOLLOWED_ACCOUNTS_SQL = r"""
+WITH c AS (SELECT dst AS id, count(*) AS followers FROM follows
+           WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY dst),
+r AS (SELECT row_number() OVER (ORDER BY followers DESC, id) AS rank, id, followers FROM c)
+SELECT rank::INT AS rank, r.id, followers, regexp_replace(a.handle, '^\s+|\s+$', '', 'g') AS handle
+FROM r LEFT JOIN accounts a ON a.account_id = r.id WHERE rank <= 100
+"""

@@ -140,39 +140,34 @@ def reciprocity(edges: DataFrame) -> DataFrame:
 def edge_quality_report(follows_df: DataFrame, accounts_df: DataFrame) -> DataFrame:
     """One-row validation summary of a follow snapshot against the account table.
 
-    Counts come from one pass over ``follows`` plus two aggregations (distinct
-    rows, distinct pairs) and two joins against the account ids; the account
-    side is joined by key, so its size does not matter.
+    Rows are first collapsed to distinct ``(src, dst, followed_at)`` with a
+    count, then to pairs; account ids are joined at pair level (fewer rows
+    than the table), and one final aggregation adds everything up.
     """
     f = follows_df.select("src", "dst", "followed_at")
     ids = accounts_df.select(F.col("account_id").alias("id")).distinct()
-    flags = (
-        f.join(ids.withColumn("src_known", F.lit(True)).withColumnRenamed("id", "src"), "src", "left")
-        .join(ids.withColumn("dst_known", F.lit(True)).withColumnRenamed("id", "dst"), "dst", "left")
+    per_row = f.groupBy("src", "dst", "followed_at").agg(F.count(F.lit(1)).alias("c"))
+    per_pair = per_row.groupBy("src", "dst").agg(
+        F.sum("c").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum(F.when(F.col("followed_at").isNull(), F.col("c")).otherwise(F.lit(0))).alias("null_time"),
     )
-    base = flags.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count(F.when(F.col("dst").isNull(), 1)).alias("null_dst_rows"),
-        F.count(F.when(F.col("followed_at").isNull(), 1)).alias("null_time_rows"),
-        F.count(F.when(F.col("src") == F.col("dst"), 1)).alias("self_follow_rows"),
-        F.count(F.when(F.col("src_known").isNull(), 1)).alias("unknown_src_rows"),
-        F.count(F.when(F.col("dst").isNotNull() & F.col("dst_known").isNull(), 1)).alias("unknown_dst_rows"),
-        F.count(F.when(F.col("dst").isNotNull(), 1)).alias("edge_rows"),
-    )
-    distinct_rows = f.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    distinct_pairs = (
-        f.where(F.col("dst").isNotNull()).select("src", "dst").distinct().agg(F.count(F.lit(1)).alias("distinct_pairs"))
-    )
-    return base.crossJoin(distinct_rows).crossJoin(distinct_pairs).select(
-        F.col("total_rows").cast("bigint"),
-        F.col("null_dst_rows").cast("bigint"),
-        F.col("null_time_rows").cast("bigint"),
-        F.col("self_follow_rows").cast("bigint"),
-        (F.col("total_rows") - F.col("distinct_rows")).cast("bigint").alias("repeated_rows"),
-        (F.col("edge_rows") - F.col("distinct_pairs")).cast("bigint").alias("extra_pair_rows"),
-        F.col("unknown_src_rows").cast("bigint"),
-        F.col("unknown_dst_rows").cast("bigint"),
+    flagged = per_pair.join(
+        ids.withColumn("src_known", F.lit(True)).withColumnRenamed("id", "src"), "src", "left"
+    ).join(ids.withColumn("dst_known", F.lit(True)).withColumnRenamed("id", "dst"), "dst", "left")
+    has_dst = F.col("dst").isNotNull()
+    zero = F.lit(0)
+    out = flagged.agg(
+        F.coalesce(F.sum("rows"), zero).alias("total_rows"),
+        F.coalesce(F.sum(F.when(~has_dst, F.col("rows"))), zero).alias("null_dst_rows"),
+        F.coalesce(F.sum("null_time"), zero).alias("null_time_rows"),
+        F.coalesce(F.sum(F.when(F.col("src") == F.col("dst"), F.col("rows"))), zero).alias("self_follow_rows"),
+        F.coalesce(F.sum("rows") - F.sum("distinct_rows"), zero).alias("repeated_rows"),
+        F.coalesce(F.sum(F.when(has_dst, F.col("rows") - 1)), zero).alias("extra_pair_rows"),
+        F.coalesce(F.sum(F.when(F.col("src_known").isNull(), F.col("rows"))), zero).alias("unknown_src_rows"),
+        F.coalesce(F.sum(F.when(has_dst & F.col("dst_known").isNull(), F.col("rows"))), zero).alias("unknown_dst_rows"),
     )
+    return out.select(*[F.col(c).cast("bigint") for c in out.columns])
 
 
 def orphan_edges(follows_df: DataFrame, accounts_df: DataFrame) -> DataFrame:
@@ -198,3 +193,65 @@ def new_follows_per_month(follows_df: DataFrame) -> DataFrame:
     return e.groupBy(F.trunc(F.col("followed_at").cast("date"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("follows"), F.countDistinct("src").alias("followers")
     )
+
+
+# DuckDB oracles over the table ``follows`` (and ``accounts``), one per view above.
+_EDGES = "(SELECT src, dst FROM follows WHERE src IS NOT NULL AND dst IS NOT NULL)"
+
+GRAPH_VERTICES_SQL = f"SELECT src AS id FROM {_EDGES} UNION SELECT dst FROM {_EDGES}"
+
+DANGLING_VERTICES_SQL = f"SELECT dst AS id FROM {_EDGES} EXCEPT SELECT src FROM {_EDGES}"
+
+VERTICES_WITHOUT_FOLLOWERS_SQL = f"SELECT src AS id FROM {_EDGES} EXCEPT SELECT dst FROM {_EDGES}"
+
+DISTINCT_SOURCES_SQL = f"SELECT DISTINCT src AS id FROM {_EDGES}"
+
+CAPPED_SUBGRAPH_SQL = f"SELECT src, dst FROM {_EDGES} WHERE src <= 65000 AND dst <= 65000"
+
+REVERSED_EDGES_SQL = f"SELECT dst AS src, src AS dst FROM {_EDGES}"
+
+EDGE_MULTIPLICITY_SQL = """
+SELECT src, dst, count(*) AS n, min(followed_at) AS first_followed_at
+FROM follows WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY src, dst
+"""
+
+SELF_FOLLOWS_SQL = f"SELECT src AS id, count(*) AS n FROM {_EDGES} WHERE src = dst GROUP BY src"
+
+MUTUAL_FOLLOWS_SQL = f"""
+SELECT DISTINCT a.src AS a, a.dst AS b FROM {_EDGES} a JOIN {_EDGES} b ON a.src = b.dst AND a.dst = b.src
+WHERE a.src < a.dst
+"""
+
+RECIPROCITY_SQL = f"""
+WITH p AS (SELECT DISTINCT src, dst FROM {_EDGES} WHERE src <> dst),
+r AS (SELECT count(*) AS pairs,
+             count(*) FILTER (WHERE EXISTS (SELECT 1 FROM p q WHERE q.src = p.dst AND q.dst = p.src)) AS reciprocated
+      FROM p)
+SELECT pairs, reciprocated, CASE WHEN pairs > 0 THEN reciprocated / pairs END AS ratio FROM r
+"""
+
+NEW_FOLLOWS_PER_MONTH_SQL = """
+SELECT date_trunc('month', followed_at)::DATE AS month, count(*) AS follows, count(DISTINCT src) AS followers
+FROM follows WHERE src IS NOT NULL AND dst IS NOT NULL AND followed_at IS NOT NULL GROUP BY 1
+"""
+
+EDGE_QUALITY_REPORT_SQL = """
+SELECT count(*) AS total_rows,
+       count(*) FILTER (WHERE dst IS NULL) AS null_dst_rows,
+       count(*) FILTER (WHERE followed_at IS NULL) AS null_time_rows,
+       count(*) FILTER (WHERE src = dst) AS self_follow_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT src, dst, followed_at FROM follows)) AS repeated_rows,
+       count(dst) - (SELECT count(*) FROM (SELECT DISTINCT src, dst FROM follows WHERE dst IS NOT NULL))
+         AS extra_pair_rows,
+       count(*) FILTER (WHERE src NOT IN (SELECT account_id FROM accounts)) AS unknown_src_rows,
+       count(*) FILTER (WHERE dst IS NOT NULL AND dst NOT IN (SELECT account_id FROM accounts)) AS unknown_dst_rows
+FROM follows
+"""
+
+ORPHAN_EDGES_SQL = """
+SELECT f.src, f.dst, f.followed_at,
+       CASE WHEN s.account_id IS NULL AND d.account_id IS NULL THEN 'both'
+            WHEN s.account_id IS NULL THEN 'src' ELSE 'dst' END AS missing
+FROM follows f LEFT JOIN accounts s ON s.account_id = f.src LEFT JOIN accounts d ON d.account_id = f.dst
+WHERE f.src IS NOT NULL AND f.dst IS NOT NULL AND (s.account_id IS NULL OR d.account_id IS NULL)
+"""

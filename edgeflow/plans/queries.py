@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeflow.functions.events import strip_ws
 from edgeflow.operators import degrees, edges as E
 from edgeflow.sources import tables as T
 
@@ -311,7 +312,7 @@ def pagerank_top_accounts(spark: SparkSession, folder: str, n: int = 100) -> Dat
     store, last = _rank_store(spark, folder)
     top = degrees.top_by(store.load(last).select("id", "pr"), "pr", n)
     handles = T.accounts(spark, folder, ["account_id", "handle"]).select(
-        F.col("account_id").alias("id"), F.btrim("handle").alias("handle")
+        F.col("account_id").alias("id"), strip_ws(F.col("handle")).alias("handle")
     )
     return top.join(handles, "id", "left").select(F.col("rank").cast("int"), "id", "pr", "handle")
 
