@@ -91,13 +91,13 @@ def shortest_paths(
     while (max_hops is None or hop < max_hops) and frontier.limit(1).count() > 0:
         hop += 1
         reached = store.load_all(hop - 1).select("source", "id")
+        front = spread_to_salts(frontier.select("source", F.col("id").alias("src")), salts, "src")
         offered = (
-            spread_to_salts(frontier.select("source", F.col("id").alias("src")), salts, "src")
-            .join(salted, ["src", "salt"])
+            salted.join(front.hint("shuffle_hash"), ["src", "salt"])
             .select("source", F.col("dst").alias("id"))
             .distinct()
         )
-        new = offered.join(reached, ["source", "id"], "left_anti").select(
+        new = offered.join(reached.hint("shuffle_hash"), ["source", "id"], "left_anti").select(
             "source", "id", F.lit(hop).cast("int").alias("dist")
         )
         frontier = store.save(hop, new)
