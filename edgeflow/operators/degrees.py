@@ -9,9 +9,11 @@ their physical plans differ.
 * ``fold``      - sum of ones from an explicit zero; the same plan again.
 * ``aggregate`` - an explicit in-partition count per (key, partition) followed
                   by a merge of the partial counts; one extra exchange.
-* ``group``     - gathers a list of ones per key before summing it; every value
-                  crosses the shuffle, so a hub holds one huge array.  Kept only
-                  for comparison; never the default.
+* ``group``     - gathers the values of a key into lists before summing them;
+                  every value crosses the shuffle.  Lists hold at most
+                  ``GROUP_CHUNK`` values (consecutive rows of one task), so a
+                  hub becomes many bounded lists that are summed afterwards.
+                  Kept for comparison; never the default.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ from edgeflow.operators.edges import vertex_degrees
 
 METHODS = ("count", "reduce", "fold", "aggregate", "group")
 
+# Largest list the ``group`` method gathers for one key.
+GROUP_CHUNK = 10_000
+
 # DuckDB over the table ``follows``: followers per followed account.
 FOLLOWER_COUNT_SQL = """
 SELECT dst AS id, count(*) AS followers
@@ -48,8 +53,10 @@ def follower_count(edges: DataFrame, method: str = "count") -> DataFrame:
         )
         out = local.groupBy(key).agg(F.sum("n").alias("followers"))
     elif method == "group":
-        ones = edges.groupBy(key).agg(F.collect_list(F.lit(1)).alias("ones"))
-        out = ones.select("id", F.aggregate("ones", F.lit(0).cast("bigint"), lambda acc, x: acc + x).alias("followers"))
+        chunk = F.floor(F.monotonically_increasing_id() / F.lit(GROUP_CHUNK)).alias("chunk")
+        ones = edges.groupBy(key, chunk).agg(F.collect_list(F.lit(1)).alias("ones"))
+        sums = ones.select("id", F.aggregate("ones", F.lit(0).cast("bigint"), lambda acc, x: acc + x).alias("n"))
+        out = sums.groupBy("id").agg(F.sum("n").alias("followers"))
     else:
         raise ValueError(f"method must be one of {METHODS}, got {method!r}")
     return out.select("id", F.col("followers").cast("bigint"))
