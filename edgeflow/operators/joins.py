@@ -39,6 +39,8 @@ def partition_by_src(edges: DataFrame, num_partitions: int | None = None) -> tup
     bounded by the partition count, not by the data, and is safe to broadcast.
     """
     p = num_partitions or shuffle_partitions(edges)
+    # The input is read twice (degrees, then the partitioned copy); keep it until the copy exists.
+    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
     out_deg = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n"))
     total = out_deg.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("t")).collect()[0]["t"]
     share = max(1, -(-int(total) // p))
@@ -59,6 +61,8 @@ def partition_by_src(edges: DataFrame, num_partitions: int | None = None) -> tup
         .repartition(p, "src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    salted.count()
+    edges.unpersist()
     return salted, salts
 
 

@@ -48,9 +48,14 @@ def sources_frame(spark: SparkSession, sources: Iterable[int]) -> DataFrame:
 
 
 def seed_distances(edges: DataFrame, sources: Iterable[int]) -> DataFrame:
-    """``(s, s, 0)`` for every requested source that is the ``src`` of some edge."""
-    srcs = sources_frame(edges.sparkSession, sources)
-    seeded = srcs.join(edges.select(F.col("src").alias("source")), "source", "left_semi")
+    """``(s, s, 0)`` for every requested source that is the ``src`` of some edge.
+
+    The sources are a short parameter list, so they become an ``IN`` filter
+    that reaches the scan (row groups without them are skipped) instead of a
+    join against every edge.
+    """
+    ids = sorted({int(s) for s in sources})
+    seeded = edges.where(F.col("src").isin(ids)).select(F.col("src").alias("source")).distinct()
     return seeded.select("source", F.col("source").alias("id"), F.lit(0).alias("dist"))
 
 
