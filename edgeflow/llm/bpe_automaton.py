@@ -192,8 +192,11 @@ class TokenAutomaton:
         for mark in self.special:
             if mark in piece:
                 before, _, after = piece.partition(mark)
-                return [*self.split(before), mark, *self.split(after)]
-        return [w.encode() for w in SPLIT.findall(piece.decode())]
+                return [*(self.split(before) if before else ()), mark, *(self.split(after) if after else ())]
+        text = piece.decode()
+        if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
+            return [piece]
+        return [w.encode() for w in SPLIT.findall(text)]
 
     def encode_pieces(self, pieces: list[bytes]) -> Iterator[bytes]:
         """Ids of each piece as little-endian 32-bit integers."""

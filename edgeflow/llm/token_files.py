@@ -143,6 +143,11 @@ class WordEncoder:
                 yield from (np.array(self._ids(w), "<u4").tobytes() for w in some)
 
 
+def _words(text: bytes) -> list[bytes]:
+    """Words of a text, in lower case unless it may hold special tokens, which the tokenizer finds first."""
+    return (text if b"<|" in text else text.lower()).split()
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -163,7 +168,7 @@ def _segments(definition: str, end_id: int):
         for batch in batches:
             for texts in slices(batch.column(1)):
                 whole, cut = texts.data.tobytes(), texts.offsets.tolist()
-                encoded = encoder.cache.joined([whole[a:b].split() for a, b in zip(cut[:-1], cut[1:], strict=True)])
+                encoded = encoder.cache.joined([_words(whole[a:b]) for a, b in zip(cut[:-1], cut[1:], strict=True)])
                 for doc, own in zip(batch.column(0).slice(texts.row, len(texts)).to_pylist(), encoded, strict=True):
                     docs.append(doc)
                     ids.append(own + end)
@@ -192,23 +197,26 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int) -> DataFram
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            start, docs, data = (batch.column(c)[row] for c in range(3))
+            part, number, docs, data = (batch.column(c)[row] for c in range(4))
             ids, lengths = unpack(data.as_py())
             ends = np.cumsum(lengths, dtype=np.int64)
             raw = memoryview(ids.astype("<u4").tobytes())
             checks = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip((ends - lengths).tolist(), ends.tolist(), strict=True)]
-            columns = [docs.values, pa.array(start.as_py() + ends - lengths), pa.array(lengths.astype(np.int64)), pa.array(checks, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n_tokens", "ids_crc32"])
+            place = [pa.array(np.full(len(ends), p.as_py(), np.int32)) for p in (part, number)]
+            columns = [*place, docs.values, pa.array(ends - lengths), pa.array(lengths.astype(np.int64)), pa.array(checks, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["part", "number", "doc_id", "inside", "n_tokens", "ids_crc32"])
 
 
 def read_token_files(segments: DataFrame) -> DataFrame:
     """Unpack segments: place, length and checksum of every document's ids."""
+    schema = "part int, number int, doc_id bigint, inside bigint, n_tokens bigint, ids_crc32 bigint"
+    docs = segments.select("part", "number", "doc_ids", "data").mapInArrow(_read, schema)
     parts = segments.groupBy("part").agg(F.sum("n_ids").alias("n"))
     parts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
     within = F.sum("n_ids").over(Window.partitionBy("part").orderBy("number")) - F.col("n_ids")
     starts = segments.select("part", "number", within.alias("within")).join(parts, "part")
-    placed = segments.join(starts, ["part", "number"]).select((F.col("before") + F.col("within")).alias("start"), "doc_ids", "data")
-    return placed.mapInArrow(_read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    start = F.col("before") + F.col("within") + F.col("inside")
+    return docs.join(starts, ["part", "number"]).select("doc_id", start.alias("start"), "n_tokens", "ids_crc32")
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None, end_id: int = 2) -> DataFrame:
