@@ -39,6 +39,7 @@ MIN_AGREEING = int(BANDS * ROWS * (MIN_PERCENT / 100 - 6 * (0.85 * 0.15 / (BANDS
 
 #: Most documents on either side of one comparison task.
 TILE = 1000
+BITMAP_BITS = 1 << 25
 
 _FACTORS = (random_words(BANDS * ROWS, 2) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (random_words(BANDS * ROWS, 3) >> np.uint64(32)).astype(np.uint32)
@@ -109,12 +110,32 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select([0, 1]).filter(pa.array(near))
 
 
-def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in slices(batch.column(1)):
-            hashes, bounds = shingle_sets(texts)
-            sets = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.row, len(texts)), pa.array(sets, pa.binary())], names=["id", "shingles"])
+def _shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Full shingle sets of the wanted documents, as ``(id, shingles)``.
+
+    A bitmap of fixed size, with one bit for the hash of each wanted id, lets the
+    tasks pass over most other texts, so that only few sets are shuffled.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_BITS)) + 1
+    rows = wanted.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits"))
+    bitmap = np.zeros((BITMAP_BITS // 32768, 4096), np.uint8)
+    for k, bits in rows.collect():
+        bitmap[k - 1] = np.frombuffer(bits, np.uint8)
+    bitmap = bitmap.ravel()
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).to_numpy() - 1
+            batch = batch.filter(pa.array((bitmap[at >> 3] >> (at & 7)) & 1 > 0))
+            for texts in slices(batch.column(1)):
+                hashes, bounds = shingle_sets(texts)
+                own = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.row, len(texts)), pa.array(own, pa.binary())], names=["id", "shingles"])
+
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text", place.alias("place"))
+    found = texts.mapInArrow(sets, f"id {kind}, shingles binary")
+    return found.join(wanted.toDF("id"), "id", "left_semi").dropDuplicates(["id"])
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,10 +250,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared, "bucket"), "buckets")
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = docs.select("doc_id", "text").where("text is not null").join(wanted, "doc_id", "left_semi")
-    sets = stored(sets.mapInArrow(_set_batches, f"id {kind}, shingles binary").dropDuplicates(["id"]), "shingle-sets")
+    sets = stored(_shingles_of(docs, members.select(F.col("id").alias("doc_id")).distinct()), "shingle-sets")
 
     stars = members.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     links = _star_links(stars, distinct.select("id", "minima"), sets)

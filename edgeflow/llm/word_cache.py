@@ -21,7 +21,7 @@ class WordCache:
     back, so frequent ones stay for good and rare ones are computed again.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], size: int = 300_000):
+    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], size: int = 200_000):
         self.compute, self.size = compute, size
         self.young: dict[bytes, bytes] = {}
         self.old: dict[bytes, bytes] = {}
