@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 
 from edgeflow.functions.events import strip_ws
 from edgeflow.operators.edges import vertex_degrees
+from edgeflow.plans.durable import save_table
 
 METHODS = ("count", "reduce", "fold", "aggregate", "group")
 
@@ -93,11 +94,20 @@ def top_by(df: DataFrame, value: str, n: int, id_col: str = "id") -> DataFrame:
     return top.withColumn("rank", F.row_number().over(w))
 
 
+def with_handles(top: DataFrame, accounts_df: DataFrame) -> DataFrame:
+    """Add trimmed handles to a short list of accounts (null when unknown).
+
+    The list's ids are sent to the accounts, so that only its own rows are moved.
+    """
+    top = save_table(top, "top-accounts")
+    handles = accounts_df.select(F.col("account_id").alias("id"), strip_ws(F.col("handle")).alias("handle"))
+    return top.join(handles.join(F.broadcast(top.select("id")), "id"), "id", "left")
+
+
 def top_followed_accounts(edges: DataFrame, accounts_df: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most-followed vertices with their trimmed handle (null when unknown)."""
     top = top_by(follower_count(edges), "followers", n)
-    handles = accounts_df.select(F.col("account_id").alias("id"), strip_ws(F.col("handle")).alias("handle"))
-    return top.join(handles, "id", "left").select(
+    return with_handles(top, accounts_df).select(
         F.col("rank").cast("int"), "id", "followers", "handle"
     )
 

@@ -48,20 +48,12 @@ def distinct_sources(edges: DataFrame) -> DataFrame:
 
 def dangling_vertices(edges: DataFrame) -> DataFrame:
     """Vertices with no outgoing edge (they occur only as ``dst``)."""
-    return (
-        edges.select(F.col("dst").alias("id"))
-        .distinct()
-        .join(edges.select(F.col("src").alias("id")), "id", "left_anti")
-    )
+    return vertex_degrees(edges).where(F.col("following") == 0).select("id")
 
 
 def vertices_without_followers(edges: DataFrame) -> DataFrame:
     """Vertices with no incoming edge (they occur only as ``src``)."""
-    return (
-        edges.select(F.col("src").alias("id"))
-        .distinct()
-        .join(edges.select(F.col("dst").alias("id")), "id", "left_anti")
-    )
+    return vertex_degrees(edges).where(F.col("followers") == 0).select("id")
 
 
 def adjacency_list(edges: DataFrame) -> DataFrame:

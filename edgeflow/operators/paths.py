@@ -24,7 +24,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeflow.operators.edges import simple_edges, vertices
+from edgeflow.operators.edges import simple_edges
 from edgeflow.operators.joins import partition_by_src, spread_to_salts
 from edgeflow.plans.durable import RoundStore, checkpoint_root
 
@@ -84,7 +84,9 @@ def shortest_paths(
     if store is None:
         store = RoundStore(spark, f"{checkpoint_root(spark)}/rounds/bfs-{uuid.uuid4().hex[:12]}")
     last = store.last_finished()
-    if last is not None and store.load(last).limit(1).count() == 0:
+    if last is not None and max_hops is not None:
+        last = min(last, max_hops)
+    if last is not None and (last == max_hops or store.load(last).isEmpty()):
         return store.load_all(last).select("source", "id", "dist")
     salted, salts = partition_by_src(simple_edges(edges))
     if last is None:
@@ -147,6 +149,3 @@ def distance_distribution(distances: DataFrame) -> DataFrame:
     """How many vertices lie at each distance from each source."""
     return distances.groupBy("source", "dist").agg(F.count(F.lit(1)).cast("bigint").alias("accounts"))
 
-
-def graph_vertex_ids(edges: DataFrame) -> DataFrame:
-    return vertices(edges)

@@ -19,6 +19,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -68,14 +69,13 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     """Identity of input files: path, length and modification time of each file."""
     parts = []
     for p in paths:
-        fs, hpath = _fs_and_path(spark, p)
-        if not fs.exists(hpath):
+        if not path_exists(spark, p):
             parts.append(f"{p}:missing")
             continue
-        it = fs.listFiles(hpath, True)
-        while it.hasNext():
-            st = it.next()
-            parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+        # Spark lists the files, in parallel when there are many, and reads no content
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
+        each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        parts.append(f"{p}:{files.agg(F.count('*'), F.sum(each)).first()}")
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
@@ -90,12 +90,20 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/outputs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a new shared folder and read it back: computed once, with its lineage cut."""
+    path = fresh_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class RoundStore:
     """Keeps the rounds of one iterative job as committed Parquet tables.
 
-    ``folder`` holds ``round=00000``, ``round=00001`` ... sub-folders.  A round
-    counts as finished only when its ``_SUCCESS`` marker exists, so a write cut
-    short by a lost executor or a killed driver is simply redone.
+    ``folder`` holds ``round=00000``, ``round=00001`` ... sub-folders, each with
+    one folder per attempt.  An attempt counts only when its ``_SUCCESS`` marker
+    exists, so a write cut short by a lost executor or a killed driver is simply
+    redone, and sessions that work on the same rounds never touch each other's files.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -106,27 +114,30 @@ class RoundStore:
     def for_job(cls, spark: SparkSession, name: str, **params) -> RoundStore:
         return cls(spark, f"{checkpoint_root(spark)}/rounds/{job_key(name, **params)}")
 
-    def _round_path(self, n: int) -> str:
-        return f"{self.folder}/round={n:05d}"
+    def _attempt(self, n: int) -> str | None:
+        """Folder of the first committed attempt at a round, by name."""
+        folder = f"{self.folder}/round={n:05d}"
+        for name in sorted(list_dirs(self.spark, folder)):
+            if path_exists(self.spark, f"{folder}/{name}/_SUCCESS"):
+                return f"{folder}/{name}"
+        return None
 
     def finished(self, n: int) -> bool:
-        return path_exists(self.spark, f"{self._round_path(n)}/_SUCCESS")
+        return self._attempt(n) is not None
 
     def last_finished(self) -> int | None:
-        rounds = []
-        for name in list_dirs(self.spark, self.folder):
-            if name.startswith("round=") and self.finished(int(name.split("=", 1)[1])):
-                rounds.append(int(name.split("=", 1)[1]))
-        return max(rounds) if rounds else None
+        rounds = [int(name.split("=", 1)[1]) for name in list_dirs(self.spark, self.folder) if name.startswith("round=")]
+        return next((n for n in sorted(rounds, reverse=True) if self.finished(n)), None)
 
     def save(self, n: int, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(self._round_path(n))
-        return self.load(n)
+        path = f"{self.folder}/round={n:05d}/attempt={uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     def load(self, n: int) -> DataFrame:
-        return self.spark.read.parquet(self._round_path(n))
+        return self.spark.read.parquet(self._attempt(n))
 
     def load_all(self, upto: int) -> DataFrame:
         """Rounds 0..upto as one table, with the round number in column ``round``."""
-        paths = [self._round_path(i) for i in range(upto + 1)]
-        return self.spark.read.option("basePath", self.folder).parquet(*paths)
+        paths = [self._attempt(i) for i in range(upto + 1)]
+        return self.spark.read.option("basePath", self.folder).parquet(*paths).drop("attempt")

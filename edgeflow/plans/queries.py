@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeflow.functions.events import strip_ws
 from edgeflow.operators import degrees, edges as E
 from edgeflow.sources import tables as T
 
@@ -284,14 +283,9 @@ def pagerank_one_round(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pagerank(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten undamped rounds; the final ranks are also written as a table beside the rounds."""
-    from edgeflow.plans.durable import path_exists
-
+    """Ten undamped rounds; the last stored round holds the ranks."""
     store, last = _rank_store(spark, folder)
-    table = f"{store.folder}/final"
-    if not path_exists(spark, f"{table}/_SUCCESS"):
-        store.load(last).select("id", "pr").write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    return store.load(last).select("id", "pr")
 
 
 def rank_mass_by_round(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,10 +305,8 @@ def pagerank_first_n(spark: SparkSession, folder: str, n: int = 101) -> DataFram
 def pagerank_top_accounts(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     store, last = _rank_store(spark, folder)
     top = degrees.top_by(store.load(last).select("id", "pr"), "pr", n)
-    handles = T.accounts(spark, folder, ["account_id", "handle"]).select(
-        F.col("account_id").alias("id"), strip_ws(F.col("handle")).alias("handle")
-    )
-    return top.join(handles, "id", "left").select(F.col("rank").cast("int"), "id", "pr", "handle")
+    top = degrees.with_handles(top, T.accounts(spark, folder, ["account_id", "handle"]))
+    return top.select(F.col("rank").cast("int"), "id", "pr", "handle")
 
 
 def pagerank_converged(spark: SparkSession, folder: str, tolerance: float = 1e-10, max_rounds: int = 100) -> DataFrame:
@@ -404,11 +396,57 @@ def incremental_edge_ingest(spark: SparkSession, folder: str, steps: int = 4) ->
 
 # --- event feed ---------------------------------------------------------------
 
-def follows_event_merge(spark: SparkSession, folder: str) -> DataFrame:
+def rank_by_account_status(spark: SparkSession, folder: str) -> DataFrame:
+    """How rank is spread over account states, to see whether suspended accounts gather it."""
+    store, last = _rank_store(spark, folder)
+    status = T.accounts(spark, folder, ["account_id", "status"]).toDF("id", "status")
+    ranks = store.load(last).select("id", "pr").join(status, "id", "left")
+    quantiles = [
+        F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY pr)").alias(name) for q, name in ((0.5, "median_pr"), (0.9, "p90_pr"), (0.99, "p99_pr"))
+    ]
+    return ranks.groupBy("status").agg(
+        F.count("*").alias("vertices"), F.sum("pr").alias("rank_share"), F.avg("pr").alias("mean_pr"), *quantiles, F.max("pr").alias("max_pr")
+    )
+
+
+def closed_walk_strategies(spark: SparkSession, folder: str, max_id: int | None = None) -> DataFrame:
+    from edgeflow.operators import triangles
+
+    return triangles.closed_walk_strategies(_edges(spark, folder), max_id)
+
+
+def pagerank_job(spark: SparkSession, folder: str) -> DataFrame:
     from edgeflow.plans import jobs
+
+    out = _run_text_job(spark, folder, "pagerank_job", jobs.pagerank_job)
+    return spark.read.schema("id bigint, pr double").csv(out)
+
+
+def ingest_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid, blank and malformed lines per raw file after an ingest of all files."""
     from edgeflow.plans.durable import fresh_output_dir
+    from edgeflow.sources.ingest import EdgeIngest
 
-    table = fresh_output_dir(spark, "follows_merged")
+    lines = T.edge_lines(spark, folder)
+    ingest = EdgeIngest(spark, fresh_output_dir(spark, "edge_ingest"))
+    ingest.run(lines)
+    return ingest.file_report(lines)
+
+
+def follows_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs that the event feed added to the follow table or removed from it."""
+    from edgeflow.operators import events
+
+    return events.pair_changes(T.follows(spark, folder, ["src", "dst"]), follows_event_merge(spark, folder))
+
+
+def follows_event_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The follow table with the feed applied; a rerun over the same files finds it unchanged."""
+    from edgeflow.plans import jobs
+    from edgeflow.plans.durable import checkpoint_root, input_fingerprint, job_key
+
+    key = job_key("follows_merged", snapshot=input_fingerprint(spark, T.table_path(folder, "follows")))
+    table = f"{checkpoint_root(spark)}/tables/{key}"
     jobs.apply_follow_events(spark, T.table_path(folder, "follows"), T.table_path(folder, "follow_events"), table)
     return jobs.read_versioned(spark, table)
 
@@ -476,7 +514,9 @@ def follow_rate_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     from edgeflow.streaming import events as S
 
     table, ckpt = _stream_dirs(spark, "follow_rate_watermarked")
-    S.run_follow_rate_watermarked(S.event_stream(spark, T.table_path(folder, "follow_events")), table, ckpt)
+    feed = f"{table}-feed"
+    S.replay_in_order(T.follow_events(spark, folder), feed)
+    S.run_follow_rate_watermarked(S.event_stream(spark, feed, max_files_per_trigger=1), table, ckpt)
     return spark.read.schema("window_start timestamp_ntz, window_end timestamp_ntz, follows bigint").parquet(table)
 
 
@@ -530,11 +570,22 @@ def common_followers_top(spark: SparkSession, folder: str) -> DataFrame:
     return neighbourhood.common_followers_top(_edges(spark, folder))
 
 
+def _with_metrics(scores: DataFrame, auc: float | None, name: str) -> DataFrame:
+    """Write scores with a ``metrics`` table beside them, print the held-out figure and return the scores."""
+    from edgeflow.plans.durable import fresh_output_dir
+
+    spark, out = scores.sparkSession, fresh_output_dir(scores.sparkSession, name)
+    scores.write.parquet(f"{out}/scores")
+    spark.createDataFrame([("held_out_area_under_roc", auc)], "metric string, value double").write.parquet(f"{out}/metrics")
+    print(f"{name}: held-out area under the ROC curve {auc}, written to {out}/metrics")
+    return spark.read.parquet(f"{out}/scores")
+
+
 def suspended_account_scoring(spark: SparkSession, folder: str) -> DataFrame:
     from edgeflow.operators import scoring
 
-    scores, _ = scoring.suspended_account_scoring(T.accounts(spark, folder), T.follows(spark, folder, ["src", "dst"]))
-    return scores
+    scores, auc = scoring.suspended_account_scoring(T.accounts(spark, folder), T.follows(spark, folder, ["src", "dst"]))
+    return _with_metrics(scores, auc, "suspended_account_scoring")
 
 
 def follow_back_prediction(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,3 +79,20 @@ class EdgeIngest:
         if t is None:
             return self.spark.createDataFrame([], "path string, line_no bigint, value string")
         return t.select("path", "line_no", "value")
+
+    def file_report(self, lines: DataFrame) -> DataFrame:
+        """Valid, blank and malformed lines of every ingested file.
+
+        Blank lines are stored nowhere; they are what the file holds besides the other two.
+        """
+        files = self._read("files", self._committed())
+        if files is None:
+            return self.spark.createDataFrame([], "path string, valid_lines bigint, blank_lines bigint, malformed_lines bigint")
+        zero = F.lit(0)
+        kinds = self.edges().select("path", zero.alias("all"), F.lit(1).alias("valid"), zero.alias("bad"))
+        kinds = kinds.union(self.quarantine().select("path", zero, zero, F.lit(1)))
+        kinds = kinds.union(lines.join(files.select("path"), "path", "left_semi").select("path", F.lit(1), zero, zero))
+        sums = kinds.groupBy("path").agg(*[F.sum(c).alias(c) for c in ("all", "valid", "bad")])
+        return sums.select(
+            "path", F.col("valid").alias("valid_lines"), (F.col("all") - F.col("valid") - F.col("bad")).alias("blank_lines"), F.col("bad").alias("malformed_lines")
+        )
