@@ -451,6 +451,21 @@ def follows_event_merge(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_versioned(spark, table)
 
 
+def follow_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which each account followed another, written as a table."""
+    from edgeflow.operators import events
+    from edgeflow.plans.durable import save_table
+
+    snapshot = T.follows(spark, folder, ["src", "dst", "followed_at"])
+    return save_table(events.follow_history(snapshot, T.follow_events(spark, folder)), "follow_history")
+
+
+def friend_communities(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import communities
+
+    return communities.friend_communities(_edges(spark, folder))
+
+
 def net_follower_change(spark: SparkSession, folder: str) -> DataFrame:
     from edgeflow.operators import events
 

@@ -1,12 +1,14 @@
 """Jobs, stored rounds and reruns on small hand-made graphs."""
 
 import datetime as dt
+import random
+from collections import Counter
 
 import numpy as np
 from helpers import edges_df
 
+from edgeflow.operators import communities, events, pagerank, paths, triangles
 from edgeflow.operators import edges as E
-from edgeflow.operators import events, pagerank, paths, triangles
 from edgeflow.plans import jobs
 from edgeflow.plans.durable import RoundStore, input_fingerprint
 from edgeflow.streaming import events as S
@@ -123,6 +125,53 @@ def test_merge_rerun_leaves_the_table_unchanged(spark, scratch_dir):
     assert changes == {(1, 2, "removed"), (7, 8, "added")}
 
 
+def test_history_matches_a_plain_replay(spark):
+    rng = random.Random(1)
+    start = dt.datetime(2026, 12, 1)
+    held = {(a, b): start - dt.timedelta(days=a) if b else None for a in range(3) for b in range(3)}
+    follows = [(a, b, t) for (a, b), t in held.items()] + [(0, 1, None), (1, None, start)]
+    feed = [_event(i, rng.randrange(5), rng.randrange(3), rng.choice(["follow", " Unfollow", "mute"]), rng.randrange(90), 100) for i in range(150)]
+    expected, opened = {}, {pair: [t, None] for pair, t in held.items()}
+    for pair, period in opened.items():
+        expected[pair] = [period]
+    for _, src, dst, action, at, _ in sorted(feed, key=lambda e: (e[4], e[0])):
+        pair, act = (src, dst), action.strip().lower()
+        if act == "follow" and pair not in opened:
+            opened[pair] = [at, None]
+            expected.setdefault(pair, []).append(opened[pair])
+        elif act == "unfollow" and pair in opened:
+            opened.pop(pair)[1] = at
+    frames = spark.createDataFrame(follows, "src bigint, dst bigint, followed_at timestamp_ntz"), spark.createDataFrame(feed + feed[:9], S.EVENT_SCHEMA)
+    got = {(r.src, r.dst, r.version): [r.valid_from, r.valid_to] for r in events.follow_history(*frames).collect()}
+    assert got == {(*pair, k): period for pair, periods in expected.items() for k, period in enumerate(periods, 1)}
+
+
+def test_communities_match_plain_label_propagation(spark):
+    rng = random.Random(2)
+    pairs = [(rng.randrange(40), rng.randrange(40)) for _ in range(500)] + [(50, 51), (51, 50), (60, 61)]
+    near = {}
+    for a, b in set(pairs):
+        if a != b and (b, a) in set(pairs):
+            near.setdefault(a, set()).add(b)
+    labels = {a: a for a in near}
+    for _ in range(3):
+        votes = {a: Counter([labels[a], *(labels[b] for b in near[a])]) for a in near}
+        labels = {a: min(v, key=lambda x: (-v[x], x)) for a, v in votes.items()}
+    assert {r.id: r.community for r in communities.friend_communities(edges_df(spark, pairs), 3).collect()} == labels
+    assert labels[51] == 50 and 60 not in labels
+
+
+def test_counts_between_full_versions_hold_only_changes(spark, scratch_dir):
+    rows = [_event(i, i, i % 3 if i < 10 else 9, "follow", i, i) for i in range(12)]
+    S.replay_in_order(spark.createDataFrame(rows, S.EVENT_SCHEMA), f"{scratch_dir}/feed", steps=4)
+    table = f"{scratch_dir}/counts"
+    S.run_follower_count_stream(S.event_stream(spark, f"{scratch_dir}/feed", 1), table, f"{scratch_dir}/state")
+    got = {r.id: r.follows for r in S.read_latest(spark, table, S.FOLLOWER_COUNT_SCHEMA).collect()}
+    assert got == Counter(r[2] for r in rows)
+    written = spark.read.parquet(table).where("version > 0").groupBy("version").count().collect()
+    assert written and all(r["count"] <= 3 for r in written)
+
+
 def test_late_events_are_dropped_and_others_counted(spark, scratch_dir):
     rows = [_event(h, 1, 2, "follow", 60 * h, 60 * h + 1) for h in range(10)]
     rows += [_event(50, 3, 4, "follow", 5, 9 * 60), _event(51, 3, 4, "follow", 65, 66)]  # nine hours late; on time
