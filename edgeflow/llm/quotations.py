@@ -19,7 +19,7 @@ same parent.  An empty table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgeflow.llm.storage import stored
@@ -64,11 +64,12 @@ def quoted_sources(messages: DataFrame) -> DataFrame:
     wanted = quotes.select("hash").distinct()
     said = messages.select("conv_id", "turn", F.explode(_pieces(own_text(F.col("text")))).alias("p")).select("conv_id", "turn", "p.hash")
     said = said.where("conv_id is not null and turn is not null").join(wanted, "hash", "left_semi")
+    said = stored(said.distinct(), "said")
     first = said.groupBy("hash").agg(F.min(F.struct("conv_id", "turn")).alias("first"))
-    said = said.distinct()
-    near = quotes.alias("q").join(said.alias("s"), ["hash", "conv_id"]).where("s.turn < q.turn")
-    near = near.groupBy("hash", "conv_id", F.col("q.turn").alias("turn")).agg(F.max("s.turn").alias("near"))
-    sources = quotes.join(near, ["hash", "conv_id", "turn"], "left").join(first, "hash", "left")
+    # rows without ``chars`` are sayings; a running maximum finds the latest one before each quote without forming pairs
+    before = Window.partitionBy("hash", "conv_id").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    near = F.max(F.when(F.col("chars").isNull(), F.col("turn"))).over(before)
+    sources = quotes.unionByName(said, allowMissingColumns=True).withColumn("near", near).where("chars is not null").join(first, "hash", "left")
     earlier = F.when(F.col("first.conv_id") < F.col("conv_id"), F.col("first"))
     source = F.when(F.col("near").isNotNull(), F.struct("conv_id", F.col("near").alias("turn"))).otherwise(earlier)
     votes = sources.withColumn("source", source).where("source is not null").groupBy("conv_id", "turn", "source").agg(F.sum("chars").alias("chars"))
