@@ -228,7 +228,8 @@ def pieces(texts: Texts) -> list[list[bytes]]:
 @lru_cache(maxsize=1)
 def _automaton(definition: str) -> tuple[TokenAutomaton, WordCache]:
     automaton = TokenAutomaton(definition)
-    return automaton, WordCache(automaton.encode_pieces)
+    # workers keep it for later tasks, and encoding and decoding each have their own workers
+    return automaton, WordCache(automaton.encode_pieces, 100_000)
 
 
 def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
