@@ -7,7 +7,7 @@ a text gets the language of the centroid with the largest cosine.  Texts
 farther from that centroid than nearly all learned ones are marked ``rejected``.
 
 Document frequencies count all documents learned from; the clusters are fitted
-on at most ``ROWS_PER_LANGUAGE`` of each language, drawn by a hash of the id,
+on about ``ROWS_PER_LANGUAGE`` of each language, drawn by a hash of id and text,
 with one task per language.  What is sent to the tasks is 64 KB per language.
 
 Null texts and texts without a letter are ``und`` with score 0.  Rows without a
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeflow.llm.quality_classifier import remainder
@@ -98,14 +98,17 @@ def learn_languages(docs: DataFrame) -> Centroids | None:
     idf = np.log((1 + n) / (1 + frequency)).astype(np.float32) + np.float32(0.1)
 
     def fit(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("text")  # a repeated task finds the same clusters
         x = np.concatenate([_weighted(gram_counts(t), idf) for t in slices(pa.array(frame["text"], pa.large_string()), rows=_ROWS)])
         centres = cluster(x, CENTROIDS)
         least = np.quantile((x @ centres.T).max(axis=1), REJECTED)
         return pd.DataFrame({"lang": frame["lang"].iloc[0], "centre": [c.astype(np.float32).tobytes() for c in centres], "least": least})
 
-    chosen = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = learn.select("doc_id", "lang").withColumn("k", chosen).where(F.col("k") <= ROWS_PER_LANGUAGE).select("doc_id")
-    rows = learn.join(chosen, "doc_id", "left_semi").groupBy("lang").applyInPandas(fit, "lang string, centre binary, least double").collect()
+    # one row per language, as few as the centroids that the driver collects below
+    sizes = F.broadcast(learn.groupBy("lang").agg(F.count("*").alias("n")))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / F.lit(1 << 40)
+    chosen = learn.join(sizes, "lang").where(place * F.col("n") < ROWS_PER_LANGUAGE).select("lang", "text")
+    rows = chosen.groupBy("lang").applyInPandas(fit, "lang string, centre binary, least double").collect()
     if not rows:
         return None
     rows.sort(key=lambda r: (r["lang"], bytes(r["centre"])))
