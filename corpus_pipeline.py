@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeflow.llm.bpe_automaton import decode_documents, encode_documents, tokenizer_definition
+from edgeflow.llm.bpe_automaton import encode_and_decode, tokenizer_definition
 from edgeflow.llm.decontamination import contaminated
 from edgeflow.llm.near_duplicates import near_duplicate_groups
 from edgeflow.llm.quality_rules import judge
@@ -48,8 +48,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with the checksum of the text they decode to."""
-    definition = tokenizer_definition()
-    decoded = decode_documents(encode_documents(docs, definition), definition)
+    decoded = encode_and_decode(docs, tokenizer_definition())
     return decoded.select("doc_id", "n_tokens", "ids", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 

@@ -170,11 +170,9 @@ class TokenAutomaton:
         out: list[np.ndarray] = [np.zeros(0, "<u4")] * len(words)
         lengths = np.array([len(x) for x in self.labels])
         steps, place, live = [], size.copy(), np.flatnonzero(size)
-        table = np.full((longest + 1, len(words)), -1, np.int32)
-        for end, state in enumerate(last):
-            table[end, : len(state)] = state
+        table, row_of = np.concatenate(last), np.cumsum([0, *map(len, last)])
         while len(live):
-            token = table[place[live], live]
+            token = table[row_of[place[live]] + live]
             steps.append((live, token))
             place[live] -= lengths[token]
             live = live[place[live] > 0]
@@ -228,42 +226,60 @@ def pieces(texts: Texts) -> list[list[bytes]]:
 @lru_cache(maxsize=1)
 def _automaton(definition: str) -> tuple[TokenAutomaton, WordCache]:
     automaton = TokenAutomaton(definition)
-    # workers keep it for later tasks, and encoding and decoding each have their own workers
+    # workers keep it for later tasks
     return automaton, WordCache(automaton.encode_pieces, 100_000)
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
+    """Turn ``(doc_id, text)`` into ``(doc_id, ids)``."""
+    _, cache = _automaton(definition)
+    for batch in batches:
+        for texts in slices(batch.column(1), 2 << 20):
+            ids = cache.joined(pieces(texts))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.row, len(texts)), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
+    """Add number, checksum and text of the ids to ``(doc_id, ids)``."""
+    labels = _automaton(definition)[0].labels
+    label, decimal = labels.__getitem__, [str(i) for i in range(len(labels))].__getitem__
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
+            rows = [np.frombuffer(i.as_buffer(), "<u4").tolist() for i in part.column(1)]
+            texts = [b"".join(map(label, ids)).decode(errors="replace") for ids in rows]
+            columns = [
+                pa.array([len(ids) for ids in rows], pa.int64()),
+                pa.array([hashlib.sha256(",".join(map(decimal, ids)).encode()).hexdigest() for ids in rows], pa.string()),
+                pa.array(texts, pa.string()),
+            ]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns], names=["doc_id", "ids", "n_tokens", "ids_sha256", "text"])
+
+
+def _texts(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Id and text of every document, and the type of the id."""
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), docs.schema["doc_id"].dataType.simpleString()
+
+
+_DECODED = "ids binary, n_tokens bigint, ids_sha256 string, text string"
+
+
 def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     """Token ids of every document, as ``doc_id`` and ``ids`` (little-endian 32-bit integers)."""
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, cache = _automaton(definition)
-        for batch in batches:
-            for texts in slices(batch.column(1), 4 << 20):
-                ids = cache.joined(pieces(texts))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.row, len(texts)), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(encode, f"doc_id {kind}, ids binary")
+    texts, kind = _texts(docs)
+    return texts.mapInArrow(lambda batches: _encoded(batches, definition), f"doc_id {kind}, ids binary")
 
 
 def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
     """Text of every document from its ``ids``, with their number and checksum."""
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        label = _automaton(definition)[0].labels.__getitem__
-        decimal = [str(i) for i in range(len(_automaton(definition)[0].labels))].__getitem__
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                rows = [np.frombuffer(i.as_buffer(), "<u4").tolist() for i in part.column(1)]
-                texts = [b"".join(map(label, ids)).decode(errors="replace") for ids in rows]
-                columns = [
-                    pa.array([len(ids) for ids in rows], pa.int64()),
-                    pa.array([hashlib.sha256(",".join(map(decimal, ids)).encode()).hexdigest() for ids in rows], pa.string()),
-                    pa.array(texts, pa.string()),
-                ]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns], names=["doc_id", "ids", "n_tokens", "ids_sha256", "text"])
-
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids binary, n_tokens bigint, ids_sha256 string, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: _decoded(batches, definition), f"doc_id {kind}, {_DECODED}")
+
+
+def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
+    """The same as decoding what ``encode_documents`` returns, with one Python worker and one automaton for each task instead of two."""
+    texts, kind = _texts(docs)
+    return texts.mapInArrow(lambda batches: _decoded(_encoded(batches, definition), definition), f"doc_id {kind}, {_DECODED}")
 
 
 def tokenizer_definition(tokenizers: str | None = None) -> str:
@@ -275,5 +291,5 @@ def tokenizer_definition(tokenizers: str | None = None) -> str:
 def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document and decode it again, with checksums of the ids and of the decoded text."""
     definition = tokenizer_definition(tokenizers)
-    decoded = decode_documents(encode_documents(spark.read.parquet(f"{folder}/documents.parquet"), definition), definition)
+    decoded = encode_and_decode(spark.read.parquet(f"{folder}/documents.parquet"), definition)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
