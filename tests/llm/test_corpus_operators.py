@@ -123,6 +123,7 @@ def test_automaton_encodes_like_the_library_and_decodes_back(spark):
     docs = documents(spark, texts)
     rows = bpe_automaton.decode_documents(bpe_automaton.encode_documents(docs, definition), definition).collect()
     assert len(rows) == len(texts)
+    assert sorted(bpe_automaton.encode_and_decode(docs, definition).collect()) == sorted(rows)
     for r in rows:
         text = texts[r.doc_id] or ""
         assert np.frombuffer(r.ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
