@@ -18,6 +18,9 @@ from edgeflow.llm.quality_rules import judge
 from edgeflow.llm.repeated_passages import remaining_text, remove_repeats
 from edgeflow.llm.storage import stored
 
+#: Documents that share this much of their shingles are near copies.
+NEAR_PERCENT = 80
+
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Documents whose id is not listed; those without an id stay."""
@@ -31,7 +34,7 @@ def drop_outliers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _without(docs, near_duplicate_groups(docs).where("not kept"))
+    return _without(docs, near_duplicate_groups(docs, NEAR_PERCENT).where("not kept"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A document is the set of its distinct five-word shingles.  Equal sets are
 merged first, so that thousands of copies count as one document.  Each
-remaining set gets ``BANDS * ROWS`` minima under universal hash functions, and
+remaining set gets ``ROWS`` minima for each band under universal hash functions, and
 sets that agree on a whole band meet in a bucket.  Candidates whose signatures
 agree often enough are confirmed on their full sets, and confirmed links are
 joined into components by star contraction.
@@ -10,8 +10,8 @@ joined into components by star contraction.
 Within a bucket every set is first compared with the smallest id alone, which
 joins a group of copies without forming its pairs.  Where a bucket still holds
 several components, the sets outside the main one are searched against all of
-it in tiles of bounded size, so no link is lost.  With 25 bands of 5 rows a pair at the threshold of 0.85 is missed
-with a probability below one in a million.
+it in tiles of bounded size, so no link is lost.  The lower the threshold, the more bands there are: a pair that
+just reaches it is missed with a probability below one in a million.
 
 Null, empty and blank texts have no shingles and link with nothing.  A text of
 fewer than five words counts as one shingle.  Documents without an id are kept
@@ -20,7 +20,8 @@ and never linked.  An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,17 +33,25 @@ from edgeflow.llm.storage import stored
 from edgeflow.llm.text_arrays import LOWER, RollingHash, Texts, mix, random_words, slices, word_windows
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 25, 5
+ROWS = 5
 MIN_PERCENT = 85
-#: Fewer equal minima than this would lie six standard deviations below what the threshold gives.
-MIN_AGREEING = int(BANDS * ROWS * (MIN_PERCENT / 100 - 6 * (0.85 * 0.15 / (BANDS * ROWS)) ** 0.5))
+#: Largest share of pairs at the threshold that may agree on no band.
+MISSED = 5e-7
 
 #: Most documents on either side of one comparison task.
 TILE = 1000
 BITMAP_BITS = 1 << 25
 
-_FACTORS = (random_words(BANDS * ROWS, 2) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-_SHIFTS = (random_words(BANDS * ROWS, 3) >> np.uint64(32)).astype(np.uint32)
+
+def band_count(min_percent: int) -> int:
+    """Fewest bands with which no more than ``MISSED`` of the pairs at the threshold agree on none."""
+    return max(1, math.ceil(math.log(MISSED) / math.log1p(-((min(min_percent, 99) / 100) ** ROWS))))
+
+
+def least_agreeing(min_percent: int) -> int:
+    """Equal minima six standard deviations below what a pair at the threshold has."""
+    n, share = band_count(min_percent) * ROWS, min_percent / 100
+    return int(n * (share - 6 * (share * (1 - share) / n) ** 0.5))
 
 
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -73,41 +82,53 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return pa.BinaryArray.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(rows))])
 
 
-def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in slices(batch.column(1)):
-            hashes, bounds = shingle_sets(texts)
-            size = np.diff(bounds)
-            held = np.flatnonzero(size)
-            sums = []
-            for seed in (5, 6):
-                total = np.zeros(len(hashes) + 1, np.uint64)
-                np.cumsum(mix(hashes ^ random_words(1, seed)), out=total[1:])
-                sums.append((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64))
-            minima = np.zeros((len(texts), BANDS * ROWS), np.uint32)
-            if len(held):
-                short = (hashes >> np.uint64(32)).astype(np.uint32)
-                for k in range(BANDS * ROWS):
-                    minima[held, k] = np.minimum.reduceat(short * _FACTORS[k] + _SHIFTS[k], bounds[held])
-            ids = batch.column(0).slice(texts.row, len(texts))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(size, pa.int64()), *map(pa.array, sums), _binary(minima)], names=["doc_id", "n_shingles", "key_a", "key_b", "minima"])
-
-
-def signatures(docs: DataFrame) -> DataFrame:
+def _signing(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Give each text a signature of ``n`` minima."""
+    factors = (random_words(n, 2) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    shifts = (random_words(n, 3) >> np.uint64(32)).astype(np.uint32)
+
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch.column(1)):
+                hashes, bounds = shingle_sets(texts)
+                size = np.diff(bounds)
+                held = np.flatnonzero(size)
+                sums = []
+                for seed in (5, 6):
+                    total = np.zeros(len(hashes) + 1, np.uint64)
+                    np.cumsum(mix(hashes ^ random_words(1, seed)), out=total[1:])
+                    sums.append((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64))
+                minima = np.zeros((len(texts), n), np.uint32)
+                if len(held):
+                    short = (hashes >> np.uint64(32)).astype(np.uint32)
+                    for k in range(n):
+                        minima[held, k] = np.minimum.reduceat(short * factors[k] + shifts[k], bounds[held])
+                ids = batch.column(0).slice(texts.row, len(texts))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(size, pa.int64()), *map(pa.array, sums), _binary(minima)], names=["doc_id", "n_shingles", "key_a", "key_b", "minima"])
+
+    return signed
+
+
+def signatures(docs: DataFrame, n_minima: int) -> DataFrame:
     """Size, fingerprint and minima of every document's shingle set."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        _signature_batches, f"doc_id {kind}, n_shingles bigint, key_a bigint, key_b bigint, minima binary"
+        _signing(n_minima), f"doc_id {kind}, n_shingles bigint, key_a bigint, key_b bigint, minima binary"
     )
 
 
-def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _agreeing(min_percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Keep pairs whose signatures agree often enough."""
-    for batch in batches:
-        if batch.num_rows:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(batch.num_rows, -1) for c in (2, 3))
-            near = (a == b).sum(axis=1) >= MIN_AGREEING
-            yield batch.select([0, 1]).filter(pa.array(near))
+    least = least_agreeing(min_percent)
+
+    def near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(batch.num_rows, -1) for c in (2, 3))
+                near = (a == b).sum(axis=1) >= least
+                yield batch.select([0, 1]).filter(pa.array(near))
+
+    return near_pairs
 
 
 def _shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -138,29 +159,32 @@ def _shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.join(wanted.toDF("id"), "id", "left_semi").dropDuplicates(["id"])
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirmed(min_percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Keep pairs whose full shingle sets reach the threshold."""
-    for batch in batches:
-        near = []
-        for a, b in zip(batch.column(2), batch.column(3), strict=True):
-            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            both = np.concatenate([a, b])
-            both.sort()
-            shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            near.append(100 * shared >= MIN_PERCENT * (len(both) - shared))
-        yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
+    def near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = []
+            for a, b in zip(batch.column(2), batch.column(3), strict=True):
+                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+                both = np.concatenate([a, b])
+                both.sort()
+                shared = int(np.count_nonzero(both[1:] == both[:-1]))
+                near.append(100 * shared >= min_percent * (len(both) - shared))
+            yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
+
+    return near_pairs
 
 
-def _star_links(pairs: DataFrame, minima: DataFrame, sets: DataFrame) -> DataFrame:
+def _star_links(pairs: DataFrame, minima: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Confirm candidate pairs, first on signatures, then on full sets."""
     kind = pairs.schema["a"].dataType.simpleString()
     schema = f"a {kind}, b {kind}"
     near = (
         pairs.join(minima.toDF("a", "minima_a"), "a").join(minima.toDF("b", "minima_b"), "b")
-        .select("a", "b", "minima_a", "minima_b").mapInArrow(_agreeing, schema)
+        .select("a", "b", "minima_a", "minima_b").mapInArrow(_agreeing(min_percent), schema)
     )
     full = near.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    return stored(full.select("a", "b", "set_a", "set_b").mapInArrow(_confirmed, schema), "links")
+    return stored(full.select("a", "b", "set_a", "set_b").mapInArrow(_confirmed(min_percent), schema), "links")
 
 
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
@@ -176,32 +200,35 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         yield held
 
 
-def _search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_tiles(min_percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Link each query of a tile with one similar member of every other component."""
-    for tile in _tiles(batches):
-        members = [r for r in tile if not r["query"]]
-        if not members:
-            continue
-        sets = [np.frombuffer(r["shingles"], np.uint64) for r in members]
-        sizes, groups = np.array([len(s) for s in sets]), np.array([r["component"] for r in members])
-        owner, posted = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
-        order = np.argsort(posted, kind="stable")
-        owner, posted = owner[order], posted[order]
-        links = []
-        for row in (r for r in tile if r["query"]):
-            own = np.frombuffer(row["shingles"], np.uint64)
-            low, high = np.searchsorted(posted, own), np.searchsorted(posted, own, side="right")
-            count = high - low
-            at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-            shared = np.bincount(owner[at], minlength=len(sets))
-            near = np.flatnonzero((100 * shared >= MIN_PERCENT * (sizes + len(own) - shared)) & (groups != row["component"]))
-            _, one = np.unique(groups[near], return_index=True)
-            links += [(row["id"], members[m]["id"]) for m in near[one]]
-        if links:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*links, strict=True)], names=["a", "b"])
-
-
-def _links_between_groups(members: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
+    def links_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in _tiles(batches):
+            members = [r for r in tile if not r["query"]]
+            if not members:
+                continue
+            sets = [np.frombuffer(r["shingles"], np.uint64) for r in members]
+            sizes, groups = np.array([len(s) for s in sets]), np.array([r["component"] for r in members])
+            owner, posted = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+            order = np.argsort(posted, kind="stable")
+            owner, posted = owner[order], posted[order]
+            links = []
+            for row in (r for r in tile if r["query"]):
+                own = np.frombuffer(row["shingles"], np.uint64)
+                low, high = np.searchsorted(posted, own), np.searchsorted(posted, own, side="right")
+                count = high - low
+                at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+                shared = np.bincount(owner[at], minlength=len(sets))
+                near = np.flatnonzero((100 * shared >= min_percent * (sizes + len(own) - shared)) & (groups != row["component"]))
+                _, one = np.unique(groups[near], return_index=True)
+                links += [(row["id"], members[m]["id"]) for m in near[one]]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*links, strict=True)], names=["a", "b"])
+
+    return links_of
+
+
+def _links_between_groups(members: DataFrame, found: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Links between different components that meet in a bucket.
 
     Buckets that still hold several components are merged into clumps.  In each
@@ -229,23 +256,25 @@ def _links_between_groups(members: DataFrame, found: DataFrame, sets: DataFrame)
     others = members.withColumns({"m": part("n"), "query": F.lit(False)}).withColumn("q", every("outside"))
     tiles = queries.unionByName(others).select(F.struct("clump", "q", "m").alias("tile"), *columns)
     kind = members.schema["id"].dataType.simpleString()
-    return stored(tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(_search_tiles, f"a {kind}, b {kind}"), "links")
+    return stored(tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(_search_tiles(min_percent), f"a {kind}, b {kind}"), "links")
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Group every document with its near copies.
 
+    Two documents are near copies if they share at least ``min_percent`` of all their shingles.
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of the
     group) and ``kept``, true for the one document of each group that stays.
     """
-    signed = stored(signatures(docs), "signatures")
+    n_bands = band_count(min_percent)
+    signed = stored(signatures(docs, n_bands * ROWS), "signatures")
     key = ["key_a", "key_b", "n_shingles"]
     distinct = signed.where("n_shingles > 0 and doc_id is not null").groupBy(*key).agg(
         F.min("doc_id").alias("id"), F.min_by("minima", "doc_id").alias("minima")
     )
     distinct = stored(distinct, "distinct-sets")
     width = 4 * ROWS
-    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("minima", 1 + i * width, width)) for i in range(BANDS)])
+    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("minima", 1 + i * width, width)) for i in range(n_bands)])
     members = distinct.select("id", F.explode(bands).alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared, "bucket"), "buckets")
@@ -253,9 +282,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = stored(_shingles_of(docs, members.select(F.col("id").alias("doc_id")).distinct()), "shingle-sets")
 
     stars = members.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    links = _star_links(stars, distinct.select("id", "minima"), sets)
+    links = _star_links(stars, distinct.select("id", "minima"), sets, min_percent)
     found = components(links)
-    more = _links_between_groups(members, found, sets)
+    more = _links_between_groups(members, found, sets, min_percent)
     if not more.isEmpty():
         found = components(links.union(more))
 

@@ -67,7 +67,8 @@ def test_components_match_union_find(spark):
     assert set(got) == {x for a, b in links if a != b for x in (a, b)}
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_duplicates_match_all_pairs(spark, percent):
     rng = random.Random(4)
     texts = odd_texts()
     for _ in range(12):
@@ -84,10 +85,10 @@ def test_near_duplicates_match_all_pairs(spark):
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and sets[j] and 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
+            if a and sets[j] and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
-    rows = near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()
+    rows = near_duplicates.near_duplicate_groups(documents(spark, texts), percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {i: (len(sets[i]), group[i], group[i] == i) for i in range(len(sets))}
 
 

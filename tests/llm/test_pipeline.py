@@ -17,3 +17,17 @@ def test_stages_take_effect_and_keep_clean_documents(spark, scratch_dir):
     rows = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch_dir).collect()}
     assert set(rows) == set(range(60)) | {63, 64}
     assert rows[63].n_tokens < 1.2 * rows[0].n_tokens  # the passage alone would double it
+
+
+def test_near_copies_from_four_fifths_on_are_dropped(spark, scratch_dir):
+    rng = random.Random(2)
+    words = sentence(rng, 204).split()
+    copies = []
+    for n in (4, 6):  # each new word changes five of 200 shingles: 180 of 220 and 170 of 230 are shared
+        copy = list(words)
+        copy[10 : 10 + 20 * n : 20] = [f"new{i}" for i in range(n)]
+        copies.append(" ".join(copy))
+    docs = documents(spark, [" ".join(words), copies[0], sentence(rng, 200)])
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir).collect()} == {0, 2}
+    docs = documents(spark, [" ".join(words), copies[1]])
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir).count() == 2
