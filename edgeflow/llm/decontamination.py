@@ -4,8 +4,8 @@ A spaced seed is a fixed mask over a window of words.  It hashes only the words
 under the mask, so two windows still meet when words at the ignored positions
 were replaced.  Every window of every document is looked up among the seeds of
 the benchmark items, and each hit is verified by aligning the document with the
-item around it: the best run of words must be long enough and agree in at least
-``MIN_PERCENT`` of its words.
+item around it: the longest run that agrees in at least ``MIN_PERCENT`` of its
+words must be long enough.
 
 Benchmark items are sent to the tasks in blocks of at most ``BLOCK_WORDS``
 words, and documents are read once for each block, so a benchmark of any size
@@ -101,11 +101,13 @@ class ItemIndex:
 
 
 def best_run(equal: np.ndarray) -> tuple[int, int]:
-    """Longest-scoring run of an alignment, where a wrong word costs as much as four right ones earn."""
-    score = np.concatenate([[0], np.cumsum(np.where(equal, 1, -(MIN_PERCENT // (100 - MIN_PERCENT))))])
-    gain = score - np.minimum.accumulate(score)
-    end = int(np.argmax(gain))
-    return int(np.argmin(score[: end + 1])), end
+    """Longest run of an alignment that agrees in at least ``MIN_PERCENT`` of its words."""
+    score = np.concatenate([[0], np.cumsum(np.where(equal, 100 - MIN_PERCENT, -MIN_PERCENT))])
+    # a run qualifies if the score does not fall over it: from each start to the last end that is no lower
+    highest = np.maximum.accumulate(score[::-1])[::-1]
+    ends = np.searchsorted(-highest, -score, side="right") - 1
+    start = int(np.argmax(ends - np.arange(len(score))))
+    return start, int(ends[start])
 
 
 def _search(index: ItemIndex):

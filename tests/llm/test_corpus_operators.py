@@ -178,6 +178,31 @@ def test_benchmark_passages_are_found_despite_substitutions(spark):
     assert {(r.n_words, r.n_equal) for r in found} == {(30, 30), (30, 28), (6, 6)}
 
 
+def test_longest_agreeing_run_matches_all_runs():
+    rng = np.random.default_rng(11)
+    for n in range(40):
+        equal = rng.random(n) < 0.75
+        longest = max(j - i for i in range(n + 1) for j in range(i, n + 1) if 100 * equal[i:j].sum() >= 80 * (j - i))
+        i, j = decontamination.best_run(equal)
+        assert j - i == longest and 100 * equal[i:j].sum() >= 80 * (j - i)
+
+
+def test_short_items_are_found_with_words_replaced_near_their_ends(spark):
+    rng = random.Random(12)
+    replaced = [(3,), (11,), (1,), (13,), (0, 3), (2, 12)]
+    items = [sentence(rng, 15) for _ in replaced]
+    texts = []
+    for item, places in zip(items, replaced, strict=True):
+        words = item.split()
+        for p in places:
+            words[p] = "other"
+        texts.append(" ".join([sentence(rng, 40), *words, sentence(rng, 40)]))
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r for r in decontamination.contaminated(documents(spark, texts), bench).collect()}
+    assert set(found) == {(i, i) for i in range(len(items))}
+    assert all((r.start_word, r.n_words, r.n_equal) == (40, 15, 15 - len(replaced[i])) for (i, _), r in found.items())
+
+
 def test_quality_model_separates_held_out_texts(spark):
     rng = random.Random(9)
     texts = [sentence(rng, 120) if i % 2 else " ".join(f"w{rng.randrange(40)}##" for _ in range(120)) for i in range(400)]
