@@ -15,7 +15,7 @@ from edgeflow.llm.bpe_automaton import encode_and_decode, tokenizer_definition
 from edgeflow.llm.decontamination import contaminated
 from edgeflow.llm.near_duplicates import near_duplicate_groups
 from edgeflow.llm.quality_rules import judge
-from edgeflow.llm.repeated_passages import remaining_text, remove_repeats
+from edgeflow.llm.repeated_passages import document_key, remaining_text, remove_repeats
 from edgeflow.llm.storage import stored
 
 #: Documents that share this much of their shingles are near copies.
@@ -33,14 +33,19 @@ def drop_outliers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return _without(docs, near_duplicate_groups(docs, NEAR_PERCENT).where("not kept"))
+    """Keep one document of each group of near copies, and one row of each repeated document."""
+    kept = _without(docs, near_duplicate_groups(docs, NEAR_PERCENT).where("not kept"))
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return _without(kept, repeated).unionByName(once)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long passages that occur more than once out of the texts."""
     cut = remaining_text(remove_repeats(docs).where("n_removed > 0"))
-    out = docs.join(cut.toDF("doc_id", "_rest"), "doc_id", "left").withColumn("text", F.coalesce("_rest", "text"))
+    out = docs.withColumn("_key", document_key()).join(cut.toDF("_key", "_rest"), "_key", "left").withColumn("text", F.coalesce("_rest", "text"))
     return out.withColumn("n_chars", F.when(F.col("_rest").isNull(), F.col("n_chars")).otherwise(F.char_length("_rest"))).select(*docs.columns)
 
 

@@ -17,7 +17,8 @@ all that repeats in them; the others are removed with them.
 
 Null and empty texts have nothing to remove.  Matches never cross documents.
 Two strings count as equal if their 64-bit hashes are.  Documents are told apart
-by ``doc_id``, which must be unique; rows without one are returned untouched.
+by ``doc_id`` and text together.  Rows equal in both count as copies of each other,
+and rows without an id are returned untouched.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeflow.llm.storage import stored
@@ -67,8 +68,13 @@ def anchors(texts: Texts, hashed: RollingHash) -> tuple[np.ndarray, np.ndarray,
     return grams[place[first]], place[first], first, last
 
 
-def _batch(ids: pa.Array, row: np.ndarray, names: list[str], *columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([ids.take(pa.array(row)), *map(pa.array, columns)], names=names)
+def document_key() -> Column:
+    """Tells documents apart, also where several texts have the same id."""
+    return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+
+
+def _batch(keys: pa.Array, row: np.ndarray, names: list[str], *columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([keys.take(pa.array(row)), *map(pa.array, columns)], names=names)
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,12 +90,13 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([hashlib.sha256(raw[a:b]).hexdigest() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.string()),
                 pa.array(own, pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.row, len(texts)), *columns], names=["doc_id", "n_bytes", "sha256", "anchors"])
+            ids, keys = (batch.column(c).slice(texts.row, len(texts)) for c in (2, 0))
+            yield pa.RecordBatch.from_arrays([ids, keys, *columns], names=["doc_id", "key", "n_bytes", "sha256", "anchors"])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of windows whose anchor is among the text's repeated ones, given in the third column."""
-    names = ["doc_id", "core", "cover", "block_start", "first", "last"]
+    names = ["key", "core", "cover", "block_start", "first", "last"]
     for batch in batches:
         for texts in slices(batch.column(1)):
             hashed, offsets = RollingHash(texts.data), texts.offsets
@@ -126,7 +133,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count) + first[which]
             at = start + texts.offsets[row[which]]
             window = hashed.spans(at, at + LENGTH).view(np.int64)
-            yield _batch(batch.column(0), row[which] + texts.row, ["doc_id", "window", "start", "known"], window, start, known[which])
+            yield _batch(batch.column(0), row[which] + texts.row, ["key", "window", "start", "known"], window, start, known[which])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,54 +152,55 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spans.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))
             texts_out.append(data[~gone].tobytes())
         columns = [pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(texts_out, pa.binary())]
-        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_removed", "n_spans", "kept"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["key", "n_removed", "n_spans", "kept"])
 
 
-def _repeated_starts(texts: DataFrame, kind: str) -> DataFrame:
+def _repeated_starts(texts: DataFrame) -> DataFrame:
     """Ranges of starts of repeated windows, for texts with their repeated anchors."""
-    columns = f"doc_id {kind}, core bigint, cover bigint, block_start bigint, first bigint, last bigint"
+    columns = "key bigint, core bigint, cover bigint, block_start bigint, first bigint, last bigint"
     blocks = stored(texts.mapInArrow(_blocks, columns), "window-blocks")
     cores = blocks.groupBy("core").count().where("count > 1").select("core")
     blocks = stored(blocks.join(cores, "core", "left_semi"), "window-blocks")
-    one = F.min(F.struct("core", "doc_id", "block_start")).alias("one")
+    one = F.min(F.struct("core", "key", "block_start")).alias("one")
     covers = stored(blocks.where("cover is not null").groupBy("cover").agg(F.count("*").alias("n"), one).where("n > 1"), "covers")
-    whole = blocks.join(covers, "cover", "left_semi").select("doc_id", "first", "last")
+    whole = blocks.join(covers, "cover", "left_semi").select("key", "first", "last")
 
     # at the edges of passages single windows decide, against one copy of each repeated cover
     edges = blocks.join(covers.select("cover"), "cover", "left_anti")
     copies = covers.select("one.*").join(edges.select("core").distinct(), "core", "left_semi")
-    copies = copies.select("doc_id", F.col("block_start").alias("first"), (F.col("block_start") + BLOCK - 1).alias("last"), F.lit(True).alias("known"))
-    ranges = edges.select("doc_id", "first", "last", F.lit(False).alias("known")).union(copies)
-    ranges = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "known")).alias("ranges"))
-    windows = texts.select("doc_id", "text").join(ranges, "doc_id").mapInArrow(_windows, f"doc_id {kind}, window bigint, start bigint, known boolean")
+    copies = copies.select("key", F.col("block_start").alias("first"), (F.col("block_start") + BLOCK - 1).alias("last"), F.lit(True).alias("known"))
+    ranges = edges.select("key", "first", "last", F.lit(False).alias("known")).union(copies)
+    ranges = ranges.groupBy("key").agg(F.collect_list(F.struct("first", "last", "known")).alias("ranges"))
+    windows = texts.select("key", "text").join(ranges, "key").mapInArrow(_windows, "key bigint, window bigint, start bigint, known boolean")
     windows = stored(windows, "windows")
     again = windows.groupBy("window").agg(F.count("*").alias("n"), F.max("known").alias("any_known")).where("n > 1 or any_known").select("window")
     single = windows.where("not known").join(again, "window", "left_semi")
-    return whole.union(single.select("doc_id", "start", "start"))
+    return whole.union(single.select("key", "start", "start"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Remove repeated strings from every document.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed),
-    ``kept_sha256`` and ``kept``, the remaining bytes of documents that lost some
-    but not all, else null.
+    ``kept_sha256``, ``kept``, the remaining bytes of documents that lost some
+    but not all, else null, and the ``document_key`` as ``key``.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    raw = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    scanned = stored(raw.mapInArrow(_scan, f"doc_id {kind}, n_bytes bigint, sha256 string, anchors array<bigint>"), "anchors")
+    raw = docs.select(document_key().alias("key"), F.coalesce("text", F.lit("")).cast("binary").alias("text"), "doc_id")
+    scanned = stored(raw.mapInArrow(_scan, f"doc_id {kind}, key bigint, n_bytes bigint, sha256 string, anchors array<bigint>"), "anchors")
     long = scanned.where(F.col("doc_id").isNotNull() & (F.col("n_bytes") >= LENGTH))
-    equal = long.groupBy("sha256").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("copies"))
-    chosen = equal.select(F.explode(F.array_distinct(F.array("a", "b"))).alias("doc_id"))
-    found = long.select("doc_id", F.explode("anchors").alias("anchor")).join(chosen, "doc_id", "left_semi")
+    equal = long.groupBy("sha256").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.count("*").alias("copies"))
+    chosen = equal.select(F.explode(F.array_distinct(F.array("a", "b"))).alias("key"), "copies")
+    found = long.select("key", F.explode("anchors").alias("anchor")).join(chosen, "key", "left_semi")
     repeated = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    found = found.join(repeated, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    texts = stored(raw.join(found, "doc_id"), "candidate-texts")
-
-    starts = _repeated_starts(texts, kind).toDF("doc_id", "first", "last")
-    starts = starts.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
-    cut = texts.select("doc_id", "text").join(starts, "doc_id").mapInArrow(_cut, f"doc_id {kind}, n_removed bigint, n_spans bigint, kept binary")
-    out = scanned.drop("anchors").join(cut, "doc_id", "left").join(equal.where("copies > 1").select("sha256", F.lit(True).alias("copied")), "sha256", "left")
+    found = found.join(repeated, "anchor", "left_semi").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
+    texts = stored(raw.select("key", "text").join(found, "key"), "candidate-texts")
+
+    # copies go whole; every other text has a key of its own
+    starts = _repeated_starts(texts).toDF("key", "first", "last").join(chosen.where("copies > 1"), "key", "left_anti")
+    starts = starts.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
+    cut = texts.select("key", "text").join(starts, "key").mapInArrow(_cut, "key bigint, n_removed bigint, n_spans bigint, kept binary")
+    out = scanned.drop("anchors").join(cut, "key", "left").join(equal.where("copies > 1").select("sha256", F.lit(True).alias("copied")), "sha256", "left")
     whole = F.col("copied").isNotNull() & F.col("doc_id").isNotNull()
     return out.select(
         "doc_id", "n_bytes",
@@ -200,21 +208,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         F.when(whole, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("bigint").alias("n_spans"),
         F.when(whole, F.lit(_NOTHING)).when(F.col("kept").isNotNull(), F.sha2("kept", 256)).otherwise(F.col("sha256")).alias("kept_sha256"),
         F.when(~whole, F.col("kept")).alias("kept"),
+        "key",
     )
 
 
 def _whole_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [t.as_py().decode(errors="ignore") for t in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["key", "text"])
 
 
 def remaining_text(cut: DataFrame) -> DataFrame:
-    """Text left of shortened documents; characters of which only some bytes are left go too."""
-    kind = cut.schema["doc_id"].dataType.simpleString()
-    return cut.select("doc_id", F.coalesce("kept", F.lit(b""))).mapInArrow(_whole_characters, f"doc_id {kind}, text string")
+    """Text left of shortened documents, by key; characters of which only some bytes are left go too."""
+    return cut.dropDuplicates(["key"]).select("key", F.coalesce("kept", F.lit(b""))).mapInArrow(_whole_characters, "key bigint, text string")
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What removal of repeated strings does to every document in ``documents``."""
-    return remove_repeats(spark.read.parquet(f"{folder}/documents.parquet")).drop("kept")
+    return remove_repeats(spark.read.parquet(f"{folder}/documents.parquet")).drop("kept", "key")

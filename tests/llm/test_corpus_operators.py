@@ -115,6 +115,17 @@ def test_repeated_bytes_match_brute_force(spark, length):
         assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == (len(t), int(gone.sum()), spans, hashlib.sha256(left).hexdigest())
 
 
+def test_rows_with_the_same_id_are_cut_on_their_own(spark):
+    rng = random.Random(13)
+    passage, own = sentence(rng, 120), [sentence(rng, 90) for _ in range(4)]
+    texts = [own[0] + "." + passage, own[1] + ":" + passage, own[2], own[3], own[3]]
+    docs = documents(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") < 3, 0).otherwise(1).cast("bigint"))
+    rows = repeated_passages.remove_repeats(docs).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed) for r in rows) == sorted(
+        (int(i > 2), len(t), (len(passage), len(passage), 0, len(t), len(t))[i]) for i, t in enumerate(texts)
+    )
+
+
 def test_automaton_encodes_like_the_library_and_decodes_back(spark):
     rng = random.Random(6)
     letters = "aabbeett  \n\t.,'s0é́<|> "

@@ -31,3 +31,13 @@ def test_near_copies_from_four_fifths_on_are_dropped(spark, scratch_dir):
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir).collect()} == {0, 2}
     docs = documents(spark, [" ".join(words), copies[1]])
     assert corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir).count() == 2
+
+
+def test_one_row_of_a_repeated_document_stays(spark, scratch_dir):
+    rng = random.Random(3)
+    texts = [sentence(rng, 150) for _ in range(4)]
+    rows = documents(spark, texts)
+    docs = rows.union(rows.where("doc_id in (1, 2)")).union(rows.where("doc_id = 2"))
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages):
+        docs = stage(spark, docs, scratch_dir)
+    assert sorted((r.doc_id, r.text) for r in docs.collect()) == list(enumerate(texts))
