@@ -15,7 +15,7 @@ from edgeflow.llm.bpe_automaton import encode_and_decode, tokenizer_definition
 from edgeflow.llm.decontamination import contaminated
 from edgeflow.llm.near_duplicates import near_duplicate_groups
 from edgeflow.llm.quality_rules import judge
-from edgeflow.llm.repeated_passages import document_key, remaining_text, remove_repeats
+from edgeflow.llm.repeated_passages import WORDS_51, document_key, remaining_text, remove_repeats
 from edgeflow.llm.storage import stored
 
 #: Documents that share this much of their shingles are near copies.
@@ -43,8 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages that occur more than once out of the texts."""
-    cut = remaining_text(remove_repeats(docs).where("n_removed > 0"))
+    """Cut passages of over 50 words that occur more than once out of the texts."""
+    cut = remaining_text(remove_repeats(docs, WORDS_51).where("n_removed > 0"))
     out = docs.withColumn("_key", document_key()).join(cut.toDF("_key", "_rest"), "_key", "left").withColumn("text", F.coalesce("_rest", "text"))
     return out.withColumn("n_chars", F.when(F.col("_rest").isNull(), F.col("n_chars")).otherwise(F.char_length("_rest"))).select(*docs.columns)
 

@@ -1,11 +1,12 @@
-"""Removal of long byte strings that occur more than once in a corpus.
+"""Removal of long strings that occur more than once in a corpus.
 
-A byte is removed if a string of ``LENGTH`` bytes covers it that also starts
-anywhere else.  Every such string, or window, is named by its anchor: the
-smallest hash among the ``GRAM``-byte strings inside it.  Equal windows have equal
+A byte is removed if a string of a given length covers it that also starts
+anywhere else.  The length is counted in bytes or in words (see ``Window``).
+Every such string, or window, is named by its anchor: the smallest hash among
+the short strings, or grams, inside it.  Equal windows have equal
 anchors at equal places, so only windows whose anchor occurs twice can repeat.
 
-Windows of one anchor are then judged in blocks of ``BLOCK`` neighbouring starts.
+Windows of one anchor are then judged in blocks of neighbouring starts.
 All windows of a block share a core and lie in a cover.  If the core is unique,
 none of them repeats; if the cover repeats, all do.  What remains are blocks at
 the edge of a repeated passage, and their windows are counted one by one.  Each
@@ -25,6 +26,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,22 +35,67 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeflow.llm.storage import stored
-from edgeflow.llm.text_arrays import RollingHash, Texts, mix, slices
+from edgeflow.llm.text_arrays import SPACE, RollingHash, Texts, mix, slices
 
-LENGTH = 400
-GRAM = 64
-BLOCK = 32
+
+class Window(NamedTuple):
+    """Shortest string to remove, and the grams and blocks it is searched by, in bytes or in words."""
+
+    length: int
+    gram: int
+    block: int
+    words: bool = False
+
+
+BYTES_400 = Window(400, 64, 32)
+#: Every passage of over 50 words.
+WORDS_51 = Window(51, 8, 8, words=True)
+
+#: First two bytes of characters in scripts without spaces: Thai and Lao, Burmese, Khmer, Chinese and Japanese.
+_UNSPACED = np.zeros(1 << 16, bool)
+for _first, _last in ((0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF)):
+    _UNSPACED[_first : _last + 1] = True
+#: Longer words, such as encoded data, count as one word for every ``PIECE`` bytes.
+LONG_WORD, PIECE = 64, 8
 _NOTHING = hashlib.sha256(b"").hexdigest()
 
 
-def anchors(texts: Texts, hashed: RollingHash) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def counted_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the number of words before each text.
+
+    Each character of a script without spaces counts as a word.
+    """
+    starts, ends, _ = texts.words()
+    data = texts.data
+    alone = np.flatnonzero(_UNSPACED[data[:-1].astype(np.uint16) << 8 | data[1:]])
+    begin = np.zeros(len(data) + 3, bool)
+    for places in (starts, alone, alone + 3):
+        begin[places] = True
+    begin = np.flatnonzero(begin[: len(data)] & ~SPACE[data])
+    end = np.minimum(np.append(begin[1:], len(data))[: len(begin)], ends[np.searchsorted(starts, begin, side="right") - 1])
+    pieces = np.where(end - begin > LONG_WORD, -(-(end - begin) // PIECE), 1)
+    which = np.repeat(np.arange(len(begin)), pieces)
+    start = begin[which] + PIECE * (np.arange(len(which)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    end = np.where(pieces[which] > 1, np.minimum(start + PIECE, end[which]), end[which])
+    return start, end, np.searchsorted(start, texts.offsets)
+
+
+def units(texts: Texts, window: Window) -> Texts:
+    """The texts as arrays of what the window counts: their bytes, or hashes of their words."""
+    if not window.words:
+        return texts
+    starts, ends, first = counted_words(texts)
+    return Texts(RollingHash(texts.data).spans(starts, ends), first, texts.row)
+
+
+def anchors(texts: Texts, hashed: RollingHash, window: Window) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of a slice: hash, position, and first and last start of the windows that have it."""
-    n, width = len(texts.data), LENGTH - GRAM + 1
+    n, width = len(texts.data), window.length - window.gram + 1
     none = np.zeros(0, np.int64)
-    if n < LENGTH:
+    if n < window.length:
         return none.astype(np.uint64), none, none, none
-    at = np.arange(n - GRAM + 1)
-    grams = hashed.spans(at, at + GRAM)
+    at = np.arange(n - window.gram + 1)
+    grams = hashed.spans(at, at + window.gram)
     # order by hash, then by position: 36 and 28 bits
     order = (grams >> np.uint64(28) << np.uint64(28)) | at.astype(np.uint64)
     rows = -(-len(order) // width)
@@ -56,10 +104,10 @@ def anchors(texts: Texts, hashed: RollingHash) -> tuple[np.ndarray, np.ndarray,
     table = padded.reshape(rows, width)
     ahead = np.minimum.accumulate(table, axis=1).ravel()
     behind = np.minimum.accumulate(table[:, ::-1], axis=1)[:, ::-1].ravel()
-    starts = n - LENGTH + 1
+    starts = n - window.length + 1
     place = (np.minimum(behind[:starts], ahead[width - 1 : width - 1 + starts]) & np.uint64((1 << 28) - 1)).astype(np.int64)
     # windows that reach over the end of their text do not count
-    whole = np.repeat(texts.offsets[1:], np.diff(texts.offsets))[:starts] - np.arange(starts) >= LENGTH
+    whole = np.repeat(texts.offsets[1:], np.diff(texts.offsets))[:starts] - np.arange(starts) >= window.length
     edge = np.ones(starts, bool)
     edge[1:] = (place[1:] != place[:-1]) | (whole[1:] != whole[:-1])
     first = np.flatnonzero(edge)
@@ -77,53 +125,55 @@ def _batch(keys: pa.Array, row: np.ndarray, names: list[str], *columns: np.ndarr
     return pa.RecordBatch.from_arrays([keys.take(pa.array(row)), *map(pa.array, columns)], names=names)
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(window: Window, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size, checksum and distinct anchors of each text."""
     for batch in batches:
         for texts in slices(batch.column(1)):
-            hashes, place, _, _ = anchors(texts, RollingHash(texts.data))
-            cut = np.searchsorted(place, texts.offsets)
+            counted = units(texts, window)
+            hashes, place, _, _ = anchors(counted, RollingHash(counted.data), window)
+            cut = np.searchsorted(place, counted.offsets)
             raw, offsets = memoryview(np.ascontiguousarray(texts.data)), texts.offsets.tolist()
             own = [hashes[a:b].view(np.int64) for a, b in zip(cut[:-1], cut[1:], strict=True)]
             columns = [
                 pa.array(np.diff(texts.offsets)),
+                pa.array(np.diff(counted.offsets)),
                 pa.array([hashlib.sha256(raw[a:b]).hexdigest() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.string()),
                 pa.array(own, pa.list_(pa.int64())),
             ]
             ids, keys = (batch.column(c).slice(texts.row, len(texts)) for c in (2, 0))
-            yield pa.RecordBatch.from_arrays([ids, keys, *columns], names=["doc_id", "key", "n_bytes", "sha256", "anchors"])
+            yield pa.RecordBatch.from_arrays([ids, keys, *columns], names=["doc_id", "key", "n_bytes", "length", "sha256", "anchors"])
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(window: Window, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of windows whose anchor is among the text's repeated ones, given in the third column."""
     names = ["key", "core", "cover", "block_start", "first", "last"]
     for batch in batches:
-        for texts in slices(batch.column(1)):
+        for texts in (units(t, window) for t in slices(batch.column(1))):
             hashed, offsets = RollingHash(texts.data), texts.offsets
-            hashes, place, first, last = anchors(texts, hashed)
+            hashes, place, first, last = anchors(texts, hashed, window)
             wanted = batch.column(2).slice(texts.row, len(texts)).flatten().to_numpy().view(np.uint64)
             keep = np.isin(hashes, wanted)
             place, first, last = place[keep], first[keep], last[keep]
-            low, high = (place - last) // BLOCK, (place - first) // BLOCK
+            low, high = (place - last) // window.block, (place - first) // window.block
             count = high - low + 1
             which = np.repeat(np.arange(len(place)), count)
             block = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count) + low[which]
-            begin = place[which] - block * BLOCK - BLOCK + 1  # of the first window of the block
+            begin = place[which] - block * window.block - window.block + 1  # of the first window of the block
             row = np.searchsorted(offsets, first[which], side="right") - 1
             salt = mix(block.astype(np.uint64) + np.uint64(1))
-            core = hashed.spans(begin + BLOCK - 1, begin + LENGTH) ^ salt
-            inside = (begin >= offsets[row]) & (begin + BLOCK - 1 + LENGTH <= offsets[row + 1])
+            core = hashed.spans(begin + window.block - 1, begin + window.length) ^ salt
+            inside = (begin >= offsets[row]) & (begin + window.block - 1 + window.length <= offsets[row + 1])
             at = np.where(inside, begin, 0)
-            cover = hashed.spans(at, np.where(inside, begin + BLOCK - 1 + LENGTH, 0)) ^ salt
-            starts = [v - offsets[row] for v in (begin, np.maximum(begin, first[which]), np.minimum(begin + BLOCK - 1, last[which]))]
+            cover = hashed.spans(at, np.where(inside, begin + window.block - 1 + window.length, 0)) ^ salt
+            starts = [v - offsets[row] for v in (begin, np.maximum(begin, first[which]), np.minimum(begin + window.block - 1, last[which]))]
             out = _batch(batch.column(0), row + texts.row, names, core.view(np.int64), cover.view(np.int64), *starts)
             yield out.set_column(2, "cover", pa.array(cover.view(np.int64), mask=~inside))
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _windows(window: Window, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hash of every window in the ranges of starts given in the third column."""
     for batch in batches:
-        for texts in slices(batch.column(1)):
+        for texts in (units(t, window) for t in slices(batch.column(1))):
             hashed = RollingHash(texts.data)
             ranges = batch.column(2).slice(texts.row, len(texts))
             row = np.repeat(np.arange(len(texts)), ranges.value_lengths().to_numpy())
@@ -132,22 +182,26 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             which = np.repeat(np.arange(len(first)), count)
             start = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count) + first[which]
             at = start + texts.offsets[row[which]]
-            window = hashed.spans(at, at + LENGTH).view(np.int64)
-            yield _batch(batch.column(0), row[which] + texts.row, ["key", "window", "start", "known"], window, start, known[which])
+            hashes = hashed.spans(at, at + window.length).view(np.int64)
+            yield _batch(batch.column(0), row[which] + texts.row, ["key", "window", "start", "known"], hashes, start, known[which])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(window: Window, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the bytes covered by windows that start in the ranges of the third column."""
     for batch in batches:
         texts_out, removed, spans = [], [], []
         for text, ranges in zip(batch.column(1), batch.column(2), strict=True):
             data = np.frombuffer(text.as_buffer(), np.uint8)
-            change = np.zeros(len(data) + 1, np.int32)
+            edges = np.arange(len(data) + 1)
+            if window.words:  # the space after a word goes with it
+                edges = np.append(counted_words(Texts(data, np.array([0, len(data)]), 0))[0], len(data))
+            change = np.zeros(len(edges), np.int32)
             if len(ranges):
                 first, last = (f.to_numpy() for f in ranges.values.flatten())
                 np.add.at(change, first, 1)
-                np.add.at(change, last + LENGTH, -1)
-            gone = np.cumsum(change[:-1]) > 0
+                np.add.at(change, last + window.length, -1)
+            gone = np.zeros(len(data), bool)
+            gone[edges[0] :] = np.repeat(np.cumsum(change[:-1]) > 0, np.diff(edges))
             removed.append(int(gone.sum()))
             spans.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))
             texts_out.append(data[~gone].tobytes())
@@ -155,10 +209,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["key", "n_removed", "n_spans", "kept"])
 
 
-def _repeated_starts(texts: DataFrame) -> DataFrame:
+def _repeated_starts(texts: DataFrame, window: Window) -> DataFrame:
     """Ranges of starts of repeated windows, for texts with their repeated anchors."""
     columns = "key bigint, core bigint, cover bigint, block_start bigint, first bigint, last bigint"
-    blocks = stored(texts.mapInArrow(_blocks, columns), "window-blocks")
+    blocks = stored(texts.mapInArrow(partial(_blocks, window), columns), "window-blocks")
     cores = blocks.groupBy("core").count().where("count > 1").select("core")
     blocks = stored(blocks.join(cores, "core", "left_semi"), "window-blocks")
     one = F.min(F.struct("core", "key", "block_start")).alias("one")
@@ -168,18 +222,18 @@ def _repeated_starts(texts: DataFrame) -> DataFrame:
     # at the edges of passages single windows decide, against one copy of each repeated cover
     edges = blocks.join(covers.select("cover"), "cover", "left_anti")
     copies = covers.select("one.*").join(edges.select("core").distinct(), "core", "left_semi")
-    copies = copies.select("key", F.col("block_start").alias("first"), (F.col("block_start") + BLOCK - 1).alias("last"), F.lit(True).alias("known"))
+    copies = copies.select("key", F.col("block_start").alias("first"), (F.col("block_start") + window.block - 1).alias("last"), F.lit(True).alias("known"))
     ranges = edges.select("key", "first", "last", F.lit(False).alias("known")).union(copies)
     ranges = ranges.groupBy("key").agg(F.collect_list(F.struct("first", "last", "known")).alias("ranges"))
-    windows = texts.select("key", "text").join(ranges, "key").mapInArrow(_windows, "key bigint, window bigint, start bigint, known boolean")
+    windows = texts.select("key", "text").join(ranges, "key").mapInArrow(partial(_windows, window), "key bigint, window bigint, start bigint, known boolean")
     windows = stored(windows, "windows")
     again = windows.groupBy("window").agg(F.count("*").alias("n"), F.max("known").alias("any_known")).where("n > 1 or any_known").select("window")
     single = windows.where("not known").join(again, "window", "left_semi")
     return whole.union(single.select("key", "start", "start"))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Remove repeated strings from every document.
+def remove_repeats(docs: DataFrame, window: Window = BYTES_400) -> DataFrame:
+    """Remove strings that fill the window and are repeated from every document.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed),
     ``kept_sha256``, ``kept``, the remaining bytes of documents that lost some
@@ -187,8 +241,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     raw = docs.select(document_key().alias("key"), F.coalesce("text", F.lit("")).cast("binary").alias("text"), "doc_id")
-    scanned = stored(raw.mapInArrow(_scan, f"doc_id {kind}, key bigint, n_bytes bigint, sha256 string, anchors array<bigint>"), "anchors")
-    long = scanned.where(F.col("doc_id").isNotNull() & (F.col("n_bytes") >= LENGTH))
+    scanned = stored(raw.mapInArrow(partial(_scan, window), f"doc_id {kind}, key bigint, n_bytes bigint, length bigint, sha256 string, anchors array<bigint>"), "anchors")
+    long = scanned.where(F.col("doc_id").isNotNull() & (F.col("length") >= window.length))
     equal = long.groupBy("sha256").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.count("*").alias("copies"))
     chosen = equal.select(F.explode(F.array_distinct(F.array("a", "b"))).alias("key"), "copies")
     found = long.select("key", F.explode("anchors").alias("anchor")).join(chosen, "key", "left_semi")
@@ -197,9 +251,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = stored(raw.select("key", "text").join(found, "key"), "candidate-texts")
 
     # copies go whole; every other text has a key of its own
-    starts = _repeated_starts(texts).toDF("key", "first", "last").join(chosen.where("copies > 1"), "key", "left_anti")
+    starts = _repeated_starts(texts, window).toDF("key", "first", "last").join(chosen.where("copies > 1"), "key", "left_anti")
     starts = starts.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
-    cut = texts.select("key", "text").join(starts, "key").mapInArrow(_cut, "key bigint, n_removed bigint, n_spans bigint, kept binary")
+    cut = texts.select("key", "text").join(starts, "key").mapInArrow(partial(_cut, window), "key bigint, n_removed bigint, n_spans bigint, kept binary")
     out = scanned.drop("anchors").join(cut, "key", "left").join(equal.where("copies > 1").select("sha256", F.lit(True).alias("copied")), "sha256", "left")
     whole = F.col("copied").isNotNull() & F.col("doc_id").isNotNull()
     return out.select(

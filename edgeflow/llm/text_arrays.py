@@ -54,13 +54,14 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class RollingHash:
-    """Hashes any span of a byte array in constant time, from one prefix sum."""
+    """Hashes any span of an array of bytes, or of 64-bit hashes, in constant time, from one prefix sum."""
 
     def __init__(self, data: np.ndarray):
         size = max(SLICE_BYTES * 2, 1 << int(len(data) + 1).bit_length())
         self.up, self.down = _powers(size)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUE[data] * self.up[: len(data)], out=self.sums[1:])
+        values = _BYTE_VALUE[data] if data.dtype == np.uint8 else data
+        np.cumsum(values * self.up[: len(data)], out=self.sums[1:])
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])

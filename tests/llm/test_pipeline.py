@@ -41,3 +41,17 @@ def test_one_row_of_a_repeated_document_stays(spark, scratch_dir):
     for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages):
         docs = stage(spark, docs, scratch_dir)
     assert sorted((r.doc_id, r.text) for r in docs.collect()) == list(enumerate(texts))
+
+
+def test_shared_passages_of_over_fifty_words_are_cut(spark, scratch_dir):
+    rng = random.Random(4)
+    chinese = ["".join(chr(rng.randrange(0x4E00, 0x9F00)) for _ in range(n)) for n in (60, 80, 70)]
+    data = "".join(rng.choice("abcdef0123456789") for _ in range(600))
+    short, passage = (" ".join(w[:3] for w in sentence(rng, n).split()) for n in (50, 51))
+    own = [sentence(rng, 60) for _ in range(6)]
+    texts = [f"{own[0]} {passage} end", f"{passage}\n{own[1]}", f"{own[2]} {short} end", f"{own[3]} {short}"]
+    texts += [chinese[1] + chinese[0] + "end", chinese[2] + chinese[0], f"{own[4]} {data} end", f"{own[5]} {data}"]
+    left = [f"{own[0]} end", own[1], *texts[2:4], chinese[1] + "end", chinese[2], f"{own[4]} end", f"{own[5]} "]
+    rows = corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), scratch_dir).collect()
+    assert [r.text for r in sorted(rows)] == left
+    assert all(r.n_chars == len(r.text) for r in rows)
