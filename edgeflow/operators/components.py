@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeflow.operators.edges import vertices
-from edgeflow.plans.durable import RoundStore, checkpoint_root
+from edgeflow.plans.durable import RoundStore, checkpoint_root, save_table
 
 # DuckDB over ``follows``: components as the smallest id reachable ignoring direction.
 WEAKLY_CONNECTED_COMPONENTS_SQL = """
@@ -47,7 +47,8 @@ def _pairs(edges: DataFrame) -> DataFrame:
 
 def _min_below(pairs: DataFrame) -> DataFrame:
     """``x``, ``m``: smallest neighbour of every vertex that has a smaller one."""
-    return pairs.groupBy(F.col("hi").alias("x")).agg(F.min("lo").alias("m"))
+    # stored, so that Spark can split the pairs of a hub in the joins with it
+    return save_table(pairs.groupBy(F.col("hi").alias("x")).agg(F.min("lo").alias("m")), "smallest-neighbours")
 
 
 def large_star(pairs: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def weakly_connected_components(edges: DataFrame, store: RoundStore | None = Non
         if last >= max_rounds:
             raise RuntimeError(f"components did not settle within {max_rounds} rounds")
         last += 1
-        pairs = store.save(last, small_star(large_star(pairs)))
+        pairs = store.save(last, small_star(save_table(large_star(pairs), "large-star")))
     parent = pairs.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     return vertices(edges).join(parent, "id", "left").select(
         "id", F.coalesce("component", "id").cast("bigint").alias("component")

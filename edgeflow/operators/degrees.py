@@ -18,13 +18,15 @@ their physical plans differ.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from edgeflow.functions.events import strip_ws
 from edgeflow.operators.edges import vertex_degrees
-from edgeflow.plans.durable import save_table
+from edgeflow.plans.durable import WorkTables, save_table
 
 METHODS = ("count", "reduce", "fold", "aggregate", "group")
 
@@ -63,6 +65,27 @@ def follower_count(edges: DataFrame, method: str = "count") -> DataFrame:
     return out.select("id", F.col("followers").cast("bigint"))
 
 
+def follower_count_strategies(edges: DataFrame) -> DataFrame:
+    """Each way of counting followers, timed on its own and compared with the plain grouped count account by account.
+
+    Columns: ``method, accounts, edges, max_followers, differing, seconds``.
+    """
+    spark, rows = edges.sparkSession, []
+    with WorkTables(spark, "follower-counts") as work:
+        plain = None
+        for name, method in (("dataset", "count"), *((m, m) for m in METHODS if m != "count")):
+            began = time.perf_counter()
+            counts = work.save(follower_count(edges, method))
+            seconds = time.perf_counter() - began
+            plain = plain or counts.toDF("id", "expected")
+            both = counts.join(plain, "id", "full")
+            rows.append((name, *both.agg(
+                F.count("followers"), F.coalesce(F.sum("followers"), F.lit(0)), F.coalesce(F.max("followers"), F.lit(0)),
+                F.count_if(~F.col("followers").eqNullSafe(F.col("expected"))),
+            ).first(), seconds))
+    return spark.createDataFrame(rows, "method string, accounts bigint, edges bigint, max_followers bigint, differing bigint, seconds double")
+
+
 def following_count(edges: DataFrame) -> DataFrame:
     """``id``, ``following``: number of edges out of every vertex that has one."""
     return edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).cast("bigint").alias("following"))
@@ -101,7 +124,7 @@ def with_handles(top: DataFrame, accounts_df: DataFrame) -> DataFrame:
     """
     top = save_table(top, "top-accounts")
     handles = accounts_df.select(F.col("account_id").alias("id"), strip_ws(F.col("handle")).alias("handle"))
-    return top.join(handles.join(F.broadcast(top.select("id")), "id"), "id", "left")
+    return top.join(handles.join(F.broadcast(top.select("id")), "id"), "id", "left").orderBy("rank")
 
 
 def top_followed_accounts(edges: DataFrame, accounts_df: DataFrame, n: int = 100) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeflow.plans.durable import save_table
+
 
 def vertices(edges: DataFrame) -> DataFrame:
     """Distinct ids at either end of an edge, as ``id``."""
@@ -133,8 +135,8 @@ def edge_quality_report(follows_df: DataFrame, accounts_df: DataFrame) -> DataFr
     """One-row validation summary of a follow snapshot against the account table.
 
     Rows are first collapsed to distinct ``(src, dst, followed_at)`` with a
-    count, then to pairs; account ids are joined at pair level (fewer rows
-    than the table), and one final aggregation adds everything up.
+    count, then to pairs.  Account ids are joined with the number of rows at
+    each id, so an account with a third of all rows is one row there.
     """
     f = follows_df.select("src", "dst", "followed_at")
     ids = accounts_df.select(F.col("account_id").alias("id")).distinct()
@@ -144,21 +146,22 @@ def edge_quality_report(follows_df: DataFrame, accounts_df: DataFrame) -> DataFr
         F.count(F.lit(1)).alias("distinct_rows"),
         F.sum(F.when(F.col("followed_at").isNull(), F.col("c")).otherwise(F.lit(0))).alias("null_time"),
     )
-    flagged = per_pair.join(
-        ids.withColumn("src_known", F.lit(True)).withColumnRenamed("id", "src"), "src", "left"
-    ).join(ids.withColumn("dst_known", F.lit(True)).withColumnRenamed("id", "dst"), "dst", "left")
+
+    def unknown(end: str) -> DataFrame:
+        ends = f.where(F.col(end).isNotNull()).groupBy(F.col(end).alias("id")).agg(F.count("*").alias("n"))
+        return ends.join(ids, "id", "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias(f"unknown_{end}_rows"))
+
     has_dst = F.col("dst").isNotNull()
     zero = F.lit(0)
-    out = flagged.agg(
+    out = per_pair.agg(
         F.coalesce(F.sum("rows"), zero).alias("total_rows"),
         F.coalesce(F.sum(F.when(~has_dst, F.col("rows"))), zero).alias("null_dst_rows"),
         F.coalesce(F.sum("null_time"), zero).alias("null_time_rows"),
         F.coalesce(F.sum(F.when(F.col("src") == F.col("dst"), F.col("rows"))), zero).alias("self_follow_rows"),
         F.coalesce(F.sum("rows") - F.sum("distinct_rows"), zero).alias("repeated_rows"),
         F.coalesce(F.sum(F.when(has_dst, F.col("rows") - 1)), zero).alias("extra_pair_rows"),
-        F.coalesce(F.sum(F.when(F.col("src_known").isNull(), F.col("rows"))), zero).alias("unknown_src_rows"),
-        F.coalesce(F.sum(F.when(has_dst & F.col("dst_known").isNull(), F.col("rows"))), zero).alias("unknown_dst_rows"),
     )
+    out = out.crossJoin(unknown("src")).crossJoin(unknown("dst"))
     return out.select(*[F.col(c).cast("bigint") for c in out.columns])
 
 
@@ -166,13 +169,14 @@ def orphan_edges(follows_df: DataFrame, accounts_df: DataFrame) -> DataFrame:
     """Edges with an end missing from the account table, and which end (``src``, ``dst``, ``both``)."""
     ids = accounts_df.select(F.col("account_id").alias("id")).distinct()
     e = follows_df.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst", "followed_at")
-    flagged = e.join(
-        ids.withColumn("src_known", F.lit(True)).withColumnRenamed("id", "src"), "src", "left"
-    ).join(ids.withColumn("dst_known", F.lit(True)).withColumnRenamed("id", "dst"), "dst", "left")
+    # stored, so that Spark can split the edges of an unknown hub in the joins
+    unknown = save_table(vertices(e).join(ids, "id", "left_anti"), "unknown-accounts")
+    flagged = e.join(unknown.select(F.col("id").alias("src"), F.lit(True).alias("no_src")), "src", "left")
+    flagged = flagged.join(unknown.select(F.col("id").alias("dst"), F.lit(True).alias("no_dst")), "dst", "left")
     missing = (
-        F.when(F.col("src_known").isNull() & F.col("dst_known").isNull(), F.lit("both"))
-        .when(F.col("src_known").isNull(), F.lit("src"))
-        .when(F.col("dst_known").isNull(), F.lit("dst"))
+        F.when(F.col("no_src") & F.col("no_dst"), F.lit("both"))
+        .when(F.col("no_src"), F.lit("src"))
+        .when(F.col("no_dst"), F.lit("dst"))
     )
     return flagged.select("src", "dst", "followed_at", missing.alias("missing")).where(F.col("missing").isNotNull())
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeflow.functions.events import valid_events
+from edgeflow.plans.durable import save_table
 
 log = logging.getLogger(__name__)
 
@@ -123,7 +124,8 @@ def follow_back_prediction(
         .distinct()
         .withColumn("label", F.lit(1.0))
     )
-    feats = account_features(accounts_df, follows_df)
+    # stored, so that Spark can split the pairs of a hub in the joins with it
+    feats = save_table(account_features(accounts_df, follows_df), "account-features")
     fs = feats.select(F.col("account_id").alias("src"), *[F.col(c).alias(f"s_{c}") for c in ACCOUNT_FEATURES])
     fd = feats.select(F.col("account_id").alias("dst"), *[F.col(c).alias(f"d_{c}") for c in ACCOUNT_FEATURES])
     cols = [f"s_{c}" for c in ACCOUNT_FEATURES] + [f"d_{c}" for c in ACCOUNT_FEATURES]

@@ -97,6 +97,30 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+class WorkTables:
+    """Intermediate tables of one computation, in a new shared folder that it deletes when it is done.
+
+    Use it as a context.  What is returned from within must be stored outside, as with :func:`save_table`.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self.count = spark, fresh_output_dir(spark, name), 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Compute a table once and cut its lineage."""
+        self.count += 1
+        path = f"{self.folder}/{self.count}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> WorkTables:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        fs, path = _fs_and_path(self.spark, self.folder)
+        fs.delete(path, True)
+
+
 class RoundStore:
     """Keeps the rounds of one iterative job as committed Parquet tables.
 

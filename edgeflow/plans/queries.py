@@ -246,6 +246,31 @@ def weakly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
     return components.weakly_connected_components(_edges(spark, folder), _store(spark, folder, "wcc"))
 
 
+def strongly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import reachability
+
+    return reachability.strongly_connected_components(_edges(spark, folder))
+
+
+def earliest_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """When each account first came within reach of the sources, along follows made one after another."""
+    from edgeflow.operators import reachability
+
+    return reachability.earliest_reach(T.follows(spark, folder, ["src", "dst", "followed_at"]), SOURCES)
+
+
+def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import cohesion
+
+    return cohesion.core_numbers(_edges(spark, folder))
+
+
+def truss_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import cohesion
+
+    return cohesion.truss_numbers(_edges(spark, folder))
+
+
 # --- ranks --------------------------------------------------------------------
 
 ROUNDS = 10
@@ -396,17 +421,36 @@ def incremental_edge_ingest(spark: SparkSession, folder: str, steps: int = 4) ->
 
 # --- event feed ---------------------------------------------------------------
 
+def follower_count_strategies(spark: SparkSession, folder: str) -> DataFrame:
+    """Five ways of counting followers side by side."""
+    return degrees.follower_count_strategies(_edges(spark, folder))
+
+
+def chain_graph_pagerank(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """Ranks of a generated chain graph with one vertex for each account, whose chains end in the sink 0.
+
+    The total rank after every round is printed and written beside the rounds.
+    """
+    from edgeflow.operators import pagerank as P
+    from edgeflow.plans.durable import save_table
+    from edgeflow.sources.chain import chain_edges
+
+    n = T.accounts(spark, folder, ["account_id"]).count()
+    store, last = P.pagerank_rounds(chain_edges(spark, n, k), ROUNDS, sink_id=0)
+    masses = save_table(P.rank_mass_by_round(store, last), "chain-rank-masses")
+    for r in masses.orderBy("iteration").collect():
+        print(f"chain graph, round {r.iteration}: total rank {r.mass}")
+    return store.load(last).select("id", "pr")
+
+
 def rank_by_account_status(spark: SparkSession, folder: str) -> DataFrame:
     """How rank is spread over account states, to see whether suspended accounts gather it."""
+    from edgeflow.operators import pagerank as P
+
     store, last = _rank_store(spark, folder)
-    status = T.accounts(spark, folder, ["account_id", "status"]).toDF("id", "status")
-    ranks = store.load(last).select("id", "pr").join(status, "id", "left")
-    quantiles = [
-        F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY pr)").alias(name) for q, name in ((0.5, "median_pr"), (0.9, "p90_pr"), (0.99, "p99_pr"))
-    ]
-    return ranks.groupBy("status").agg(
-        F.count("*").alias("vertices"), F.sum("pr").alias("rank_share"), F.avg("pr").alias("mean_pr"), *quantiles, F.max("pr").alias("max_pr")
-    )
+    status = T.accounts(spark, folder, ["account_id", "status"]).toDF("id", "group")
+    by_status = P.rank_by_group(store.load(last).select("id", "pr"), status)
+    return by_status.toDF("status", "vertices", "rank_share", "mean_pr", "median_pr", "p90_pr", "p99_pr", "max_pr")
 
 
 def closed_walk_strategies(spark: SparkSession, folder: str, max_id: int | None = None) -> DataFrame:
@@ -561,6 +605,12 @@ def approx_two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_two_hop_reach(_edges(spark, folder))
 
 
+def approx_degrees_of_separation(spark: SparkSession, folder: str) -> DataFrame:
+    from edgeflow.operators import sketches
+
+    return sketches.approx_degrees_of_separation(_edges(spark, folder))
+
+
 def approx_closed_walks(spark: SparkSession, folder: str) -> DataFrame:
     from edgeflow.operators import sketches
 
@@ -606,7 +656,7 @@ def suspended_account_scoring(spark: SparkSession, folder: str) -> DataFrame:
 def follow_back_prediction(spark: SparkSession, folder: str) -> DataFrame:
     from edgeflow.operators import scoring
 
-    scores, _ = scoring.follow_back_prediction(
+    scores, auc = scoring.follow_back_prediction(
         T.follows(spark, folder, ["src", "dst"]), T.follow_events(spark, folder), T.accounts(spark, folder)
     )
-    return scores
+    return _with_metrics(scores, auc, "follow_back_prediction")

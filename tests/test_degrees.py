@@ -53,3 +53,10 @@ def test_top_followed_accounts(spark, sf_mid):
            r AS (SELECT row_number() OVER (ORDER BY n DESC, id) rk, id, n FROM c)
            SELECT rk::INT, r.id, n, trim(a.handle) FROM r LEFT JOIN accounts a ON a.account_id = r.id WHERE rk <= 100""",
     )
+
+
+def test_strategies_agree(spark):
+    rows = degrees.follower_count_strategies(edges_df(spark, [(1, 2), (1, 2), (3, 2), (2, 2), (5, 1)])).collect()
+    assert {r.method for r in rows} == {"dataset", "reduce", "fold", "aggregate", "group"}
+    assert all((r.accounts, r.edges, r.max_followers, r.differing) == (2, 5, 4, 0) and r.seconds > 0 for r in rows)
+    assert {r.edges for r in degrees.follower_count_strategies(edges_df(spark, [])).collect()} == {0}

@@ -1,3 +1,4 @@
+import random
 from fractions import Fraction
 
 import pytest
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 
 from edgeflow.operators import pagerank as P
 from edgeflow.plans import queries as Q
-from edgeflow.sources.chain import chain_graph
+from edgeflow.sources.chain import chain_edges, chain_graph
 
 from helpers import assert_matches_sql, assert_same_bag, edges_df
 
@@ -79,3 +80,25 @@ def test_converged_and_damped(spark, sf_small):
 def test_empty_graph(spark):
     e = edges_df(spark, [])
     assert P.pagerank(e, 3).count() == 0
+
+
+def test_chain_graph_with_sink(spark):
+    n, k, rounds = 10, 4, 5
+    ranks, inflow = {i: 1 / n for i in range(1, n + 1)}, 0.0
+    for _ in range(rounds):
+        inflow = sum(r for i, r in ranks.items() if i % k == 0 or i == n)
+        ranks = {i: inflow / n + (ranks[i - 1] if i > 1 and (i - 1) % k else 0) for i in ranks}
+    store, last = P.pagerank_rounds(chain_edges(spark, n, k), rounds, sink_id=0)
+    got = {r.id: r.pr for r in store.load(last).collect()}
+    assert got == pytest.approx(ranks | {0: inflow})
+    assert all(abs(r.mass - 1) < 1e-12 for r in P.rank_mass_by_round(store, last).collect())
+
+
+def test_rank_by_group_has_exact_quantiles(spark):
+    rng = random.Random(4)
+    rows = [(i, rng.choice([0.0, 0.25, rng.random() ** 9]), rng.choice(["a", "b", None])) for i in range(900)]
+    table = spark.createDataFrame(rows, "id long, pr double, group string")
+    got = P.rank_by_group(table.select("id", "pr"), table.where("group is not null").select("id", "group"))
+    disc = [F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY pr)") for q in (0.5, 0.9, 0.99)]
+    expected = table.groupBy("group").agg(F.count("*"), F.sum("pr"), F.avg("pr"), *disc, F.max("pr"))
+    assert_same_bag(got, [tuple(r) for r in expected.collect()])
