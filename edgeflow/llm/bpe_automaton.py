@@ -24,6 +24,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -41,6 +42,8 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _SOLID = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 28, 29, 30, 31, 32])
 #: First bytes of spaces beyond ASCII; pieces around characters that start so are left whole.
 _WIDE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+#: Words of more bytes are encoded alone, a stretch of positions at a time.
+_LONG, _STRETCH = 1000, 1 << 15
 _NEVER = np.int64(1 << 40)
 _ARC_SLOTS = 1 << 21
 
@@ -77,6 +80,8 @@ class TokenAutomaton:
         model = json.loads(definition)
         vocabulary, symbols = model["model"]["vocab"], byte_symbols()
         self.special = {t["content"].encode(): t["id"] for t in model["added_tokens"]}
+        marks = sorted(self.special, key=len, reverse=True)
+        self.marks = re.compile(b"(" + b"|".join(map(re.escape, marks)) + b")") if marks else None
         size = max([*vocabulary.values(), *self.special.values()]) + 1
         self.labels = [b""] * size
         for token, i in vocabulary.items():
@@ -142,8 +147,50 @@ class TokenAutomaton:
             self.arc_keys[slot[new[mixed]]] = 2**64 - 1
         return out
 
+    def encode_long(self, word: bytes) -> np.ndarray:
+        """Token ids of one long word.
+
+        All tokens that end at each position, and the arcs between them, are looked up for a stretch
+        of positions at once.  Following the arcs then takes one step for each byte.
+        """
+        size, hashed = len(word), RollingHash(np.frombuffer(word, np.uint8))
+        first = np.zeros(size + 2, np.int64)  # where the tokens that end at each position are listed
+        chosen, token_at, length_at = [-1] * (size + 1), [0] * (size + 1), [0] * (size + 1)
+        before, listed = np.zeros(0, np.int64), 0
+        for low in range(1, size + 1, _STRETCH):
+            ends = np.arange(low, min(low + _STRETCH, size + 1))
+            found = []
+            for n in self.lengths:
+                end = ends[ends >= n]
+                token = self.tokens.find(hashed.spans(end - n, end), -1)
+                found.append((end[token >= 0], np.full(np.count_nonzero(token >= 0), n), token[token >= 0]))
+            end, length, token = (np.concatenate(x) for x in zip(*found, strict=True))
+            order = np.lexsort((length, end))
+            end, length, token = end[order], length[order], token[order]
+            first[low : ends[-1] + 2] = listed + np.searchsorted(end, np.arange(low, ends[-1] + 2))
+            earlier = end - length
+            states = np.where(earlier > 0, first[earlier + 1] - first[earlier], 0)
+            offset = np.cumsum(states) - states
+            state = np.repeat(first[earlier] - offset, states) + np.arange(states.sum())
+            known = np.concatenate([before, token])
+            is_open = self.arcs(known[state - (listed - len(before))], np.repeat(token, states)).tolist()
+            # the arc from the state chosen at the earlier position, by its place among that position's tokens
+            shift, start = (offset - first[earlier]).tolist(), earlier.tolist()
+            for j, e in enumerate(end.tolist()):
+                if chosen[e] < 0 and (start[j] == 0 or (chosen[start[j]] >= 0 and is_open[shift[j] + chosen[start[j]]])):
+                    chosen[e], token_at[e], length_at[e] = listed + j, int(token[j]), e - start[j]
+            before, listed = token, listed + len(token)
+        out, at = [], size
+        while at:
+            out.append(token_at[at])
+            at -= length_at[at]
+        return np.array(out[::-1], "<u4")
+
     def encode_words(self, words: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each word, one byte position of all words at a time."""
+        """Token ids of each word, one byte position of all words at a time; long words are encoded alone."""
+        if any(len(w) > _LONG for w in words):
+            short = iter(self.encode_words([w for w in words if len(w) <= _LONG]))
+            return [self.encode_long(w) if len(w) > _LONG else next(short) for w in words]
         order = sorted(range(len(words)), key=lambda i: -len(words[i]))
         size = np.array([len(words[i]) for i in order], np.int64)
         data = np.frombuffer(b"".join(words[i] for i in order), np.uint8)
@@ -187,10 +234,9 @@ class TokenAutomaton:
 
     def split(self, piece: bytes) -> list[bytes]:
         """Pre-split words of a piece of text; special tokens stand alone."""
-        for mark in self.special:
-            if mark in piece:
-                before, _, after = piece.partition(mark)
-                return [*(self.split(before) if before else ()), mark, *(self.split(after) if after else ())]
+        parts = self.marks.split(piece) if self.marks else [piece]
+        if len(parts) > 1:
+            return [w for part in parts if part for w in ([part] if part in self.special else self.split(part))]
         text = piece.decode()
         if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
             return [piece]

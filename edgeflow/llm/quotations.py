@@ -4,9 +4,10 @@ Quoted lines start with one ``>`` per level.  Runs of lines at one level are
 passages.  A passage is normalised (marks and line breaks removed, lower case)
 and its hash is joined to the hashes of what messages say themselves, both
 whole and line by line.  The message that accounts for most of what is quoted
-at the first level is the parent.  A conversation that quotes an earlier one
-continues it, so linked conversations form one thread, in which everything
-comes after what it answers.
+at the first level is the parent; where no message is known for that level, the next
+nested one decides.  A conversation that quotes an earlier one continues it, so linked
+conversations form one thread.  It is sorted by conversation and turn, as a
+message only answers earlier ones, so everything comes after what it answers.
 
 For each passage only its first source, and its latest earlier source in the same
 conversation, are joined, so a sentence that millions of messages share gives
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from edgeflow.llm.storage import stored
 
-#: Passages shorter than this ("yes", "thanks") say too little to name their source.
+#: Passages shorter than this ("yes", "thanks") name a source in their own conversation only.
 MIN_CHARS = 12
 _MARKS = r"(?m)^[ \t]*(?:>[ \t]*)+"
 _QUOTED = r"(?m)^[ \t]*>.*(?:\n|\z)"
@@ -53,14 +54,15 @@ def quoted_passages(text: Column) -> Column:
 def _pieces(passage: Column) -> Column:
     """Hashes and lengths of a passage and of its lines."""
     normal = F.array_distinct(F.concat(F.array(_normal(passage)), F.transform(F.split(passage, "\n"), _normal)))
-    return F.transform(F.filter(normal, lambda p: F.length(p) >= MIN_CHARS), lambda p: F.struct(F.xxhash64(p).alias("hash"), F.length(p).alias("chars")))
+    return F.transform(F.filter(normal, lambda p: p != ""), lambda p: F.struct(F.xxhash64(p).alias("hash"), F.length(p).alias("chars")))
 
 
 def quoted_sources(messages: DataFrame) -> DataFrame:
     """The message that each quoting message answers: ``conv_id, turn, parent_conv, parent_turn``."""
     quoting = messages.where(F.col("text").rlike(r"(?m)^[ \t]*>"))
-    quotes = quoting.select("conv_id", "turn", F.explode(quoted_passages(F.col("text"))).alias("q")).where("q.level = 1")
-    quotes = stored(quotes.select("conv_id", "turn", F.explode(_pieces(F.col("q.passage"))).alias("p")).select("conv_id", "turn", "p.*").distinct(), "quotes")
+    quotes = quoting.select("conv_id", "turn", F.explode(quoted_passages(F.col("text"))).alias("q"))
+    quotes = quotes.select("conv_id", "turn", "q.level", F.explode(_pieces(F.col("q.passage"))).alias("p"))
+    quotes = stored(quotes.select("conv_id", "turn", "level", "p.*").distinct(), "quotes")
     wanted = quotes.select("hash").distinct()
     said = messages.select("conv_id", "turn", F.explode(_pieces(own_text(F.col("text")))).alias("p")).select("conv_id", "turn", "p.hash")
     said = said.where("conv_id is not null and turn is not null").join(wanted, "hash", "left_semi")
@@ -70,10 +72,10 @@ def quoted_sources(messages: DataFrame) -> DataFrame:
     before = Window.partitionBy("hash", "conv_id").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     near = F.max(F.when(F.col("chars").isNull(), F.col("turn"))).over(before)
     sources = quotes.unionByName(said, allowMissingColumns=True).withColumn("near", near).where("chars is not null").join(first, "hash", "left")
-    earlier = F.when(F.col("first.conv_id") < F.col("conv_id"), F.col("first"))
+    earlier = F.when((F.col("first.conv_id") < F.col("conv_id")) & (F.col("chars") >= MIN_CHARS), F.col("first"))
     source = F.when(F.col("near").isNotNull(), F.struct("conv_id", F.col("near").alias("turn"))).otherwise(earlier)
-    votes = sources.withColumn("source", source).where("source is not null").groupBy("conv_id", "turn", "source").agg(F.sum("chars").alias("chars"))
-    best = votes.groupBy("conv_id", "turn").agg(F.max(F.struct("chars", "source")).alias("best"))
+    votes = sources.withColumn("source", source).where("source is not null").groupBy("conv_id", "turn", "level", "source").agg(F.sum("chars").alias("chars"))
+    best = votes.groupBy("conv_id", "turn").agg(F.max(F.struct(-F.col("level"), "chars", "source")).alias("best"))
     return best.select("conv_id", "turn", F.col("best.source.conv_id").alias("parent_conv"), F.col("best.source.turn").alias("parent_turn"))
 
 
@@ -103,7 +105,7 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
         F.coalesce("root", "conv_id").alias("thread_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
         "conv_id", "turn", "role", "text", "parent_conv", "parent_turn",
     )
-    order = ["thread_id", "depth", "conv_id", "turn"]
+    order = ["thread_id", "conv_id", "turn"]
     return out.repartitionByRange(*order).sortWithinPartitions(*order)
 
 

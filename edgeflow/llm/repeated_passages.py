@@ -278,5 +278,9 @@ def remaining_text(cut: DataFrame) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """What removal of repeated strings does to every document in ``documents``."""
-    return remove_repeats(spark.read.parquet(f"{folder}/documents.parquet")).drop("kept", "key")
+    """What removal of repeated strings does to every document in ``documents``, and the text that it leaves."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    cut = remove_repeats(docs).drop("doc_id").dropDuplicates(["key"])
+    left = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.make_valid_utf8(F.coalesce("kept", F.lit(b"")).cast("string")))
+    texts = docs.select("doc_id", "text", document_key().alias("key"))
+    return texts.join(cut, "key").select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", left.alias("text"))

@@ -22,6 +22,27 @@ from edgeflow.llm.storage import stored
 
 PART_ROWS = 250_000
 SHARDS = 40
+#: numpy draws from fewer rows than this.
+NUMPY_LIMIT = 1_000_000_000
+
+
+def _one_shard(random: np.random.Generator, room: int, others: int, rows: int) -> int:
+    """How many of ``rows`` go to a shard with ``room`` places, beside ``others`` elsewhere, for any number of places.
+
+    The chances around the most likely number follow from one another.  Beyond twelve standard
+    deviations they are too small to matter to a floating-point sum.
+    """
+    total = room + others
+    if total < NUMPY_LIMIT:
+        return int(random.hypergeometric(room, others, rows)) if total else 0
+    least, most = max(0, rows - others), min(room, rows)
+    mode = min(most, max(least, (rows + 1) * (room + 1) // (total + 2)))
+    reach = 20 + int(12 * (rows * (room / total) * (others / total)) ** 0.5)
+    k = np.arange(max(least, mode - reach), min(most, mode + reach) + 1, dtype=np.float64)
+    steps = np.log(room - k[:-1]) + np.log(rows - k[:-1]) - np.log(k[1:]) - np.log(others - rows + k[1:])
+    chance = np.concatenate([[0.0], np.cumsum(steps)])
+    chance = np.cumsum(np.exp(chance - chance.max()))
+    return int(k[np.searchsorted(chance, random.random() * chance[-1], side="right")])
 
 
 def communication_matrix(part_sizes: list[int], shards: int, seed: int) -> np.ndarray:
@@ -31,7 +52,11 @@ def communication_matrix(part_sizes: list[int], shards: int, seed: int) -> np.nd
     random = np.random.default_rng(seed)
     matrix = np.zeros((len(part_sizes), shards), np.int64)
     for i, size in enumerate(part_sizes):
-        matrix[i] = random.multivariate_hypergeometric(room, size, method="marginals")
+        if room.sum() < NUMPY_LIMIT:
+            matrix[i] = random.multivariate_hypergeometric(room, size, method="marginals")
+        else:
+            for s in range(shards):
+                matrix[i, s] = _one_shard(random, int(room[s]), int(room[s + 1 :].sum()), int(size - matrix[i].sum()))
         room -= matrix[i]
     return matrix
 
@@ -40,7 +65,7 @@ def uniform_shards(rows: DataFrame, key: list[str], shards: int = SHARDS, seed:
     """Add ``shard`` and a gapless ``slot`` within it to every row.
 
     ``key`` names the columns that tell rows apart; rows equal in all of them
-    may swap places.
+    may swap places.  Columns ``shard`` and ``slot`` that the rows bring along are replaced.
     """
     def draw(step: int) -> Column:
         return F.xxhash64(F.lit(seed), F.lit(step), *key)
