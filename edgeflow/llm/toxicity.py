@@ -237,7 +237,7 @@ def _chance_of(toxic: int, total: int, share: float) -> float:
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn a model from labelled documents; ``labels`` holds ``doc_id`` and ``label``."""
     chosen = labels.where("doc_id is not null and label is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     texts = stored(texts.select(F.xxhash64("doc_id").alias("row"), F.col("label").cast("int"), "text"), "labelled-texts")
     texts = stored(without_copies(texts).select("label", "text"), "distinct-texts")
     sizes = dict(texts.groupBy("label").count().collect())
