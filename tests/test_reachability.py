@@ -4,9 +4,10 @@ import datetime
 import random
 
 import pytest
-from helpers import edges_df, follows_df
+from helpers import assert_matches_sql, edges_df, follows_df
 
 from edgeflow.operators import cohesion, reachability, sketches
+from edgeflow.plans import queries as Q
 
 
 def _random_edges(seed, n=40, m=70):
@@ -42,6 +43,10 @@ def test_strong_components_and_separation(spark, edges):
         assert abs(counts[hops] - exact) <= 0.1 * exact
 
 
+def test_strong_components_match_sql(spark, sf_small):
+    assert_matches_sql(Q.strongly_connected_components(spark, sf_small), sf_small, reachability.STRONGLY_CONNECTED_COMPONENTS_SQL)
+
+
 def test_cores_and_trusses_match_peeling(spark):
     edges = _random_edges(2, 25, 130) + [(30, 31), (40, 40)]
     links = {(min(e), max(e)) for e in edges if e[0] != e[1]}
