@@ -477,24 +477,48 @@ def ingest_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.file_report(lines)
 
 
-def follows_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs that the event feed added to the follow table or removed from it."""
+def _follow_table(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a follow table over this snapshot is kept."""
+    from edgeflow.plans.durable import checkpoint_root, input_fingerprint, job_key
+
+    key = job_key(name, snapshot=input_fingerprint(spark, T.table_path(folder, "follows")))
+    return f"{checkpoint_root(spark)}/tables/{key}"
+
+
+def follows_snapshot_diff(spark: SparkSession, folder: str, before: int = 0, after: int | None = None) -> DataFrame:
+    """Pairs added and removed between two versions of the follow table.
+
+    Version 0 is the snapshot, and each run with new events adds one; ``after`` is the current one by default.
+    """
     from edgeflow.operators import events
+    from edgeflow.plans import jobs
 
-    return events.pair_changes(T.follows(spark, folder, ["src", "dst"]), follows_event_merge(spark, folder))
+    table, snapshot = _follow_table(spark, folder, "follows_versions"), T.table_path(folder, "follows")
+    jobs.start_follow_table(spark, snapshot, table)
+    jobs.apply_follow_events(spark, snapshot, T.table_path(folder, "follow_events"), table)
+    return events.pair_changes(jobs.read_versioned(spark, table, before), jobs.read_versioned(spark, table, after))
 
 
 def follows_event_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The follow table with the feed applied; a rerun over the same files finds it unchanged."""
     from edgeflow.plans import jobs
-    from edgeflow.plans.durable import checkpoint_root, input_fingerprint, job_key
 
-    key = job_key("follows_merged", snapshot=input_fingerprint(spark, T.table_path(folder, "follows")))
-    table = f"{checkpoint_root(spark)}/tables/{key}"
+    table = _follow_table(spark, folder, "follows_state")
     jobs.apply_follow_events(spark, T.table_path(folder, "follows"), T.table_path(folder, "follow_events"), table)
     return jobs.read_versioned(spark, table)
 
 
+def rank_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranks of the snapshot, then brought up to date with the event feed."""
+    from edgeflow.plans import jobs
+
+    table, snapshot = _follow_table(spark, folder, "ranked_follows"), T.table_path(folder, "follows")
+    jobs.start_follow_table(spark, snapshot, table)
+    jobs.refresh_ranks(spark, table)
+    jobs.apply_follow_events(spark, snapshot, T.table_path(folder, "follow_events"), table)
+    return jobs.refresh_ranks(spark, table)
+
+
 def follow_history(spark: SparkSession, folder: str) -> DataFrame:
     """Periods in which each account followed another, written as a table."""
     from edgeflow.operators import events
@@ -574,11 +598,24 @@ def follow_rate_watermarked(spark: SparkSession, folder: str) -> DataFrame:
 
     table, ckpt = _stream_dirs(spark, "follow_rate_watermarked")
     feed = f"{table}-feed"
-    S.replay_in_order(T.follow_events(spark, folder), feed)
-    S.run_follow_rate_watermarked(S.event_stream(spark, feed, max_files_per_trigger=1), table, ckpt)
+    S.replay_in_order(
+        T.follow_events(spark, folder), feed, after_step=lambda: S.run_follow_rate_watermarked(S.event_stream(spark, feed), table, ckpt)
+    )
     return spark.read.schema("window_start timestamp_ntz, window_end timestamp_ntz, follows bigint").parquet(table)
 
 
+def follow_return_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """How long followed accounts took to follow back; the stream stops and restarts after each part of the feed."""
+    from edgeflow.streaming import events as S, returns as R
+
+    table, ckpt = _stream_dirs(spark, "follow_returns")
+    feed = f"{table}-feed"
+    S.replay_in_order(
+        T.follow_events(spark, folder), feed, steps=4, after_step=lambda: R.run_follow_returns(S.event_stream(spark, feed), table, ckpt)
+    )
+    return R.read_follow_returns(spark, table)
+
+
 # --- sketches, neighbourhoods and learned scores ------------------------------
 
 def approx_distinct_followers(spark: SparkSession, folder: str) -> DataFrame:
