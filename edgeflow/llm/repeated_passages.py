@@ -6,11 +6,19 @@ Every such string, or window, is named by its anchor: the smallest hash among
 the short strings, or grams, inside it.  Equal windows have equal
 anchors at equal places, so only windows whose anchor occurs twice can repeat.
 
-Windows of one anchor are then judged in blocks of neighbouring starts.
+The windows of one anchor that follow each other in a text form a piece.  Pieces
+of an anchor are aligned at it, and a column-wise construction of their
+Burrows-Wheeler transform (``column_transform``) finds the windows that two of
+them have in common.  Of equal pieces only two take part; what is found in them
+holds for the others.
+
+An anchor may have any number of different pieces, such as a phrase that a third
+of all documents use.  With more than ``LARGEST_GROUP`` its windows are counted by
+their hashes instead, in blocks of neighbouring starts.
 All windows of a block share a core and lie in a cover.  If the core is unique,
 none of them repeats; if the cover repeats, all do.  What remains are blocks at
 the edge of a repeated passage, and their windows are counted one by one.  Each
-step is a grouped count of hashes with map-side combining: no group of copies
+step is a grouped count with map-side combining, so no group of copies
 meets in one task, and the work grows with the text, not with pairs of copies.
 
 Of each group of equal documents only two take part, which is enough to find
@@ -31,9 +39,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeflow.llm.column_transform import repeated_strings
 from edgeflow.llm.storage import stored
 from edgeflow.llm.text_arrays import SPACE, RollingHash, Texts, mix, slices
 
@@ -57,6 +67,8 @@ for _first, _last in ((0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE
     _UNSPACED[_first : _last + 1] = True
 #: Longer words, such as encoded data, count as one word for every ``PIECE`` bytes.
 LONG_WORD, PIECE = 64, 8
+#: Most different pieces of one anchor whose transform is built in one task: about 3 MB of text.
+LARGEST_GROUP = 4096
 _NOTHING = hashlib.sha256(b"").hexdigest()
 
 
@@ -144,6 +156,88 @@ def _scan(window: Window, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_arrays([ids, keys, *columns], names=["doc_id", "key", "n_bytes", "length", "sha256", "anchors"])
 
 
+def _wanted(hashes: np.ndarray, anchors_of_texts: pa.Array) -> np.ndarray:
+    """Whether anchors are among those listed for their texts."""
+    return np.isin(hashes, anchors_of_texts.flatten().to_numpy().view(np.uint64))
+
+
+def _pieces(window: Window, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces of texts whose anchor is among the text's repeated ones, given in the third column."""
+    for batch in batches:
+        for texts in (units(t, window) for t in slices(batch.column(1))):
+            hashed = RollingHash(texts.data)
+            hashes, place, first, last = anchors(texts, hashed, window)
+            keep = _wanted(hashes, batch.column(2).slice(texts.row, len(texts)))
+            hashes, place, first, last = hashes[keep], place[keep], first[keep], last[keep]
+            row = np.searchsorted(texts.offsets, first, side="right") - 1
+            piece = hashed.spans(first, last + window.length)
+            columns = (hashes.view(np.int64), piece.view(np.int64), first - texts.offsets[row], last - texts.offsets[row], place - first)
+            yield _batch(batch.column(0), row + texts.row, ["key", "anchor", "piece", "first", "last", "lead"], *columns)
+
+
+def _piece_symbols(window: Window, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the window counts in each of the pieces given in the third column."""
+    for batch in batches:
+        for texts in (units(t, window) for t in slices(batch.column(1))):
+            wanted = batch.column(2).slice(texts.row, len(texts))
+            row = np.repeat(np.arange(len(texts)), wanted.value_lengths().to_numpy())
+            pieces = pa.RecordBatch.from_struct_array(wanted.flatten())
+            start = (pieces["first"].to_numpy() + texts.offsets[row]).tolist()
+            end = (pieces["last"].to_numpy() + texts.offsets[row] + window.length).tolist()
+            symbols = pa.array([texts.data[a:b].tobytes() for a, b in zip(start, end, strict=True)], pa.binary())
+            kept = [pieces[name] for name in ("anchor", "piece", "lead", "copied")]
+            yield pa.RecordBatch.from_arrays([*kept, symbols], names=["anchor", "piece", "lead", "copied", "symbols"])
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut rows sorted by their first column into tables of whole groups, with at most ``LARGEST_GROUP`` rows each."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        rest = pa.concat_tables([rest, table]).combine_chunks() if rest else table
+        groups = rest.column(0).to_numpy()
+        begin = 0
+        while len(groups) - begin > LARGEST_GROUP:
+            end = int(np.searchsorted(groups, groups[begin + LARGEST_GROUP]))
+            yield rest.slice(begin, end - begin)
+            begin = end
+        rest = rest.slice(begin)
+    if rest:
+        yield rest
+
+
+def _aligned(window: Window, table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols of pieces, aligned at their anchors, and the column in which each piece begins."""
+    starts = window.length - window.gram + 1
+    pieces = table["symbols"].combine_chunks()
+    data = np.frombuffer(b"".join(pieces.to_pylist()), np.uint64 if window.words else np.uint8)
+    size = pc.binary_length(pieces).to_numpy() // data.itemsize
+    if window.words:
+        data = np.unique(data, return_inverse=True)[1]
+    begin = starts - 1 - table["lead"].to_numpy()
+    which = np.repeat(np.arange(len(size)), size)
+    symbols = np.zeros((starts - 1 + window.length, len(size)), np.int32 if window.words else np.uint16)
+    symbols[np.arange(len(data)) - np.repeat(np.cumsum(size) - size, size) + begin[which], which] = data.astype(symbols.dtype) + 1
+    return symbols, begin
+
+
+def _shared_windows(window: Window, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ranges of windows, counted from the start of their piece, that occur in another piece or a copy of it."""
+    for table in _whole_groups(batches):
+        symbols, begin = _aligned(window, table)
+        rows = np.repeat(np.arange(len(begin)), 1 + table["copied"].to_numpy())
+        group = np.unique(table["anchor"].to_numpy(), return_inverse=True)[1]
+        found = repeated_strings(symbols[:, rows], group[rows], window.length)
+        own = np.searchsorted(rows, np.arange(len(begin)))
+        edges = np.zeros((len(begin), len(found) + 2), np.int8)
+        edges[:, 1:-1] = found[:, own].T
+        edges = np.diff(edges, axis=1)
+        piece, first = np.nonzero(edges > 0)
+        last = np.nonzero(edges < 0)[1] - 1
+        columns = [table["piece"].to_numpy()[piece], first - begin[piece], last - begin[piece]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["piece", "start", "stop"])
+
+
 def _blocks(window: Window, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of windows whose anchor is among the text's repeated ones, given in the third column."""
     names = ["key", "core", "cover", "block_start", "first", "last"]
@@ -151,8 +245,7 @@ def _blocks(window: Window, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         for texts in (units(t, window) for t in slices(batch.column(1))):
             hashed, offsets = RollingHash(texts.data), texts.offsets
             hashes, place, first, last = anchors(texts, hashed, window)
-            wanted = batch.column(2).slice(texts.row, len(texts)).flatten().to_numpy().view(np.uint64)
-            keep = np.isin(hashes, wanted)
+            keep = _wanted(hashes, batch.column(2).slice(texts.row, len(texts)))
             place, first, last = place[keep], first[keep], last[keep]
             low, high = (place - last) // window.block, (place - first) // window.block
             count = high - low + 1
@@ -211,6 +304,28 @@ def _cut(window: Window, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 def _repeated_starts(texts: DataFrame, window: Window) -> DataFrame:
     """Ranges of starts of repeated windows, for texts with their repeated anchors."""
+    pieces = stored(texts.mapInArrow(partial(_pieces, window), "key bigint, anchor bigint, piece bigint, first bigint, last bigint, lead bigint"), "pieces")
+    one = F.min(F.struct("key", "first", "last", "lead")).alias("one")
+    different = stored(pieces.groupBy("anchor", "piece").agg((F.count("*") > 1).alias("copied"), one), "different-pieces")
+    groups = stored(different.groupBy("anchor").agg(F.count("*").alias("n"), F.max("copied").alias("copied")).where("n > 1 or copied"), "piece-groups")
+    large = groups.where(F.col("n") > LARGEST_GROUP).select("anchor")
+
+    aligned = different.join(groups.where(F.col("n") <= LARGEST_GROUP).select("anchor"), "anchor", "left_semi")
+    wanted = aligned.groupBy("one.key").agg(F.collect_list(F.struct("anchor", "piece", "one.first", "one.last", "one.lead", "copied")).alias("pieces"))
+    symbols = texts.select("key", "text").join(wanted, "key").mapInArrow(
+        partial(_piece_symbols, window), "anchor bigint, piece bigint, lead bigint, copied boolean, symbols binary"
+    )
+    symbols = symbols.repartition("anchor").sortWithinPartitions("anchor")
+    shared = stored(symbols.mapInArrow(partial(_shared_windows, window), "piece bigint, start bigint, stop bigint"), "shared-windows")
+    starts = pieces.join(shared, "piece").select("key", F.col("first") + F.col("start"), F.col("first") + F.col("stop"))
+    if large.isEmpty():
+        return starts
+    chosen = pieces.join(large, "anchor", "left_semi").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
+    return starts.union(_counted_starts(texts.select("key", "text").join(chosen, "key"), window))
+
+
+def _counted_starts(texts: DataFrame, window: Window) -> DataFrame:
+    """The same for anchors with any number of different pieces, by counts of hashes."""
     columns = "key bigint, core bigint, cover bigint, block_start bigint, first bigint, last bigint"
     blocks = stored(texts.mapInArrow(partial(_blocks, window), columns), "window-blocks")
     cores = blocks.groupBy("core").count().where("count > 1").select("core")

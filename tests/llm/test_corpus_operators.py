@@ -92,8 +92,10 @@ def test_near_duplicates_match_all_pairs(spark, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {i: (len(sets[i]), group[i], group[i] == i) for i in range(len(sets))}
 
 
-@pytest.mark.parametrize("length", [400])
-def test_repeated_bytes_match_brute_force(spark, length):
+@pytest.mark.parametrize("largest_group", [repeated_passages.LARGEST_GROUP, 3, 0])
+def test_repeated_bytes_match_brute_force(spark, monkeypatch, largest_group):
+    monkeypatch.setattr(repeated_passages, "LARGEST_GROUP", largest_group)
+    length = 400
     rng = random.Random(5)
     passage, other = sentence(rng, 140), sentence(rng, 90)
     texts = odd_texts()[:7] + ["aé" * 400]
