@@ -328,7 +328,7 @@ def _counted_starts(texts: DataFrame, window: Window) -> DataFrame:
     """The same for anchors with any number of different pieces, by counts of hashes."""
     columns = "key bigint, core bigint, cover bigint, block_start bigint, first bigint, last bigint"
     blocks = stored(texts.mapInArrow(partial(_blocks, window), columns), "window-blocks")
-    cores = blocks.groupBy("core").count().where("count > 1").select("core")
+    cores = stored(blocks.groupBy("core").count().where("count > 1").select("core"), "repeated-cores")
     blocks = stored(blocks.join(cores, "core", "left_semi"), "window-blocks")
     one = F.min(F.struct("core", "key", "block_start")).alias("one")
     covers = stored(blocks.where("cover is not null").groupBy("cover").agg(F.count("*").alias("n"), one).where("n > 1"), "covers")
@@ -343,6 +343,7 @@ def _counted_starts(texts: DataFrame, window: Window) -> DataFrame:
     windows = texts.select("key", "text").join(ranges, "key").mapInArrow(partial(_windows, window), "key bigint, window bigint, start bigint, known boolean")
     windows = stored(windows, "windows")
     again = windows.groupBy("window").agg(F.count("*").alias("n"), F.max("known").alias("any_known")).where("n > 1 or any_known").select("window")
+    again = stored(again, "repeated-windows")
     single = windows.where("not known").join(again, "window", "left_semi")
     return whole.union(single.select("key", "start", "start"))
 
@@ -360,8 +361,8 @@ def remove_repeats(docs: DataFrame, window: Window = BYTES_400) -> DataFrame:
     long = scanned.where(F.col("doc_id").isNotNull() & (F.col("length") >= window.length))
     equal = long.groupBy("sha256").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.count("*").alias("copies"))
     chosen = equal.select(F.explode(F.array_distinct(F.array("a", "b"))).alias("key"), "copies")
-    found = long.select("key", F.explode("anchors").alias("anchor")).join(chosen, "key", "left_semi")
-    repeated = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    found = stored(long.select("key", F.explode("anchors").alias("anchor")).join(chosen, "key", "left_semi"), "chosen-anchors")
+    repeated = stored(found.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
     found = found.join(repeated, "anchor", "left_semi").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
     texts = stored(raw.select("key", "text").join(found, "key"), "candidate-texts")
 
