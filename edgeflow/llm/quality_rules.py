@@ -214,7 +214,7 @@ def covariance_estimates(vectors: DataFrame, steps: int = STEPS) -> DataFrame:
     estimate = stored(estimate, "covariance")
     for _ in range(steps):
         far = vectors.join(estimate, "fit").withColumn("distance", _distance())
-        cut = far.groupBy("fit").agg(F.percentile_approx("distance", F.lit(SUPPORT), F.lit(1000)).alias("cut"))
+        cut = stored(far.groupBy("fit").agg(F.percentile_approx("distance", F.lit(SUPPORT), F.lit(1000)).alias("cut")), "distance-cuts")
         near = far.join(cut, "fit").where(F.col("distance") <= F.col("cut"))
         estimate = stored(_moments(near), "covariance")
     return estimate
