@@ -4,7 +4,8 @@ Every step links each vertex to the smallest neighbour it knows, so the links
 turn into stars around the smallest vertex of each component in a number of
 steps that grows with the logarithm of the component's size.  A step is a
 grouped minimum, combined map-side, and a join; no vertex's neighbours are
-ever gathered in one place.
+ever gathered in one place.  The minima are stored before the join, because
+Spark splits a vertex with very many neighbours only if neither side is grouped.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from edgeflow.llm.storage import stored
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a vertex to the smallest vertex around it."""
     both = links.union(links.select("low", "high")).toDF("u", "v")
-    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    least = stored(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "least-neighbours")
     return both.join(least, "u").where("v > u").select(F.col("v").alias("high"), F.col("m").alias("low")).distinct()
 
 
