@@ -359,7 +359,7 @@ def remove_repeats(docs: DataFrame, window: Window = BYTES_400) -> DataFrame:
     raw = docs.select(document_key().alias("key"), F.coalesce("text", F.lit("")).cast("binary").alias("text"), "doc_id")
     scanned = stored(raw.mapInArrow(partial(_scan, window), f"doc_id {kind}, key bigint, n_bytes bigint, length bigint, sha256 string, anchors array<bigint>"), "anchors")
     long = scanned.where(F.col("doc_id").isNotNull() & (F.col("length") >= window.length))
-    equal = long.groupBy("sha256").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.count("*").alias("copies"))
+    equal = stored(long.groupBy("sha256").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.count("*").alias("copies")), "equal-texts")
     chosen = equal.select(F.explode(F.array_distinct(F.array("a", "b"))).alias("key"), "copies")
     found = stored(long.select("key", F.explode("anchors").alias("anchor")).join(chosen, "key", "left_semi"), "chosen-anchors")
     repeated = stored(found.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
