@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from edgeflow.operators import neighbourhood as N, scoring, sketches
@@ -103,3 +105,11 @@ def test_follow_back_prediction_runs(spark, sf_small):
     )
     rows = scores.collect()
     assert rows and all(0.0 <= r["score"] <= 1.0 for r in rows)
+
+
+def test_suggested_paths_are_not_shuffled_as_rows(spark, monkeypatch):
+    monkeypatch.setattr(N, "LIST_LENGTH", 2, raising=False)
+    e = edges_df(spark, [(1, 2), (1, 3), (2, 4), (2, 5), (2, 6), (2, 7), (2, 8), (3, 5), (3, 1), (1, 6)])
+    out = N.friend_of_friend_suggestions(e, k=2)
+    assert not re.search(r"hashpartitioning\(a#\d+L?, c#", out._jdf.queryExecution().executedPlan().toString())
+    assert_same_bag(out, [(1, 1, 5, 2), (1, 2, 4, 1), (3, 1, 2, 1), (3, 2, 6, 1)])
