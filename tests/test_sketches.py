@@ -113,3 +113,9 @@ def test_suggested_paths_are_not_shuffled_as_rows(spark, monkeypatch):
     out = N.friend_of_friend_suggestions(e, k=2)
     assert not re.search(r"hashpartitioning\(a#\d+L?, c#", out._jdf.queryExecution().executedPlan().toString())
     assert_same_bag(out, [(1, 1, 5, 2), (1, 2, 4, 1), (3, 1, 2, 1), (3, 2, 6, 1)])
+
+
+def test_reached_paths_are_not_shuffled_as_rows(spark):
+    out = N.two_hop_neighbourhood_size(edges_df(spark, [(1, 2), (2, 3), (2, 1), (3, 3)]))
+    assert not re.search(r"hashpartitioning\(a#\d+L?, c#", out._jdf.queryExecution().executedPlan().toString())
+    assert_same_bag(out, [(1, 2), (2, 2), (3, 0)])
