@@ -102,3 +102,24 @@ def test_rank_by_group_has_exact_quantiles(spark):
     disc = [F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY pr)") for q in (0.5, 0.9, 0.99)]
     expected = table.groupBy("group").agg(F.count("*"), F.sum("pr"), F.avg("pr"), *disc, F.max("pr"))
     assert_same_bag(got, [tuple(r) for r in expected.collect()])
+
+
+def test_few_edges_get_few_partitions(spark):
+    from edgeflow.operators.joins import partition_by_src
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        salted, salts = partition_by_src(edges_df(spark, [(1, 2), (2, 3), (3, 1)]))
+        assert salted.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        salted.unpersist()
+        salts.unpersist()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_rounds_store_how_far_ranks_moved(spark):
+    store, last = P.pagerank_rounds(edges_df(spark, [(1, 2), (2, 3), (3, 1), (3, 2)]), 3)
+    earlier = {r["id"]: r["pr"] for r in store.load(last - 1).collect()}
+    for r in store.load(last).collect():
+        assert abs(r["moved"] - abs(r["pr"] - earlier[r["id"]])) < 1e-12
