@@ -86,3 +86,24 @@ def test_empty_graph(spark):
     for operator in (reachability.strongly_connected_components, cohesion.core_numbers, cohesion.truss_numbers):
         assert operator(empty).collect() == []
     assert [r.pairs_est for r in sketches.approx_degrees_of_separation(empty, 2).collect()] == [0, 0]
+
+
+def _rows_looked_at(operator, df, monkeypatch):
+    """How many rows each round counts to find new values."""
+    rows, h_index = [], cohesion._h_index
+
+    def counted(around, *more):
+        rows.append(around.count())
+        return h_index(around, *more)
+
+    monkeypatch.setattr(cohesion, "_h_index", counted)
+    operator(df)
+    return rows
+
+
+def test_later_truss_rounds_read_only_links_that_may_fall(spark, monkeypatch):
+    # eight accounts that are all linked, and a chain whose accounts are all linked to 40 and 41, which loosens from its ends
+    close = [(a, b) for a in range(8) for b in range(a)]
+    chain = [(i, i + 1) for i in range(20, 27)] + [(i, top) for i in range(20, 28) for top in (40, 41)]
+    rows = _rows_looked_at(cohesion.truss_numbers, spark.createDataFrame(close + chain, "src bigint, dst bigint"), monkeypatch)
+    assert len(rows) > 2 and max(rows[1:]) <= 3 * 14
