@@ -107,3 +107,11 @@ def test_later_truss_rounds_read_only_links_that_may_fall(spark, monkeypatch):
     chain = [(i, i + 1) for i in range(20, 27)] + [(i, top) for i in range(20, 28) for top in (40, 41)]
     rows = _rows_looked_at(cohesion.truss_numbers, spark.createDataFrame(close + chain, "src bigint, dst bigint"), monkeypatch)
     assert len(rows) > 2 and max(rows[1:]) <= 3 * 14
+
+
+def test_later_core_rounds_read_only_links_that_may_fall(spark, monkeypatch):
+    # ten accounts that are all linked, and a chain that loosens from its ends
+    close = [(a, b) for a in range(10) for b in range(a)]
+    chain = [(i, i + 1) for i in range(20, 27)]
+    rows = _rows_looked_at(cohesion.core_numbers, spark.createDataFrame(close + chain, "src bigint, dst bigint"), monkeypatch)
+    assert len(rows) > 2 and max(rows[1:]) <= 4
