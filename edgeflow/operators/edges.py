@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeflow.operators.joins import partition_by_keys
 from edgeflow.plans.durable import save_table
 
 
@@ -140,7 +141,9 @@ def edge_quality_report(follows_df: DataFrame, accounts_df: DataFrame) -> DataFr
     """
     f = follows_df.select("src", "dst", "followed_at")
     ids = accounts_df.select(F.col("account_id").alias("id")).distinct()
-    per_row = f.groupBy("src", "dst", "followed_at").agg(F.count(F.lit(1)).alias("c"))
+    # one shuffle serves both groupings
+    by_pair = partition_by_keys(f, f.count(), "src", "dst")
+    per_row = by_pair.groupBy("src", "dst", "followed_at").agg(F.count(F.lit(1)).alias("c"))
     per_pair = per_row.groupBy("src", "dst").agg(
         F.sum("c").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -30,6 +30,18 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+#: Rows that a task sorts or groups at once, about; they need up to some 400 bytes each.
+ROWS_PER_TASK = 1_000_000
+
+
+def partition_by_keys(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df``, of about ``rows`` rows, hash-partitioned on ``keys`` into more parts the more rows there are.
+
+    A task then needs no more memory when the table grows.
+    """
+    return df.repartition(max(shuffle_partitions(df), -(-rows // ROWS_PER_TASK)), *keys)
+
+
 #: Edges that a partition holds at least, unless some cores would stay idle.
 MIN_SHARE = 500_000
 
