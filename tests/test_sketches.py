@@ -119,3 +119,11 @@ def test_reached_paths_are_not_shuffled_as_rows(spark):
     out = N.two_hop_neighbourhood_size(edges_df(spark, [(1, 2), (2, 3), (2, 1), (3, 3)]))
     assert not re.search(r"hashpartitioning\(a#\d+L?, c#", out._jdf.queryExecution().executedPlan().toString())
     assert_same_bag(out, [(1, 2), (2, 2), (3, 0)])
+
+
+def test_sketches_are_merged_where_all_of_an_account_are(spark):
+    e = edges_df(spark, [(1, 2), (1, 3), (2, 4), (3, 1), (3, 3), (4, 5)])
+    out = sketches.approx_two_hop_reach(e)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"functions=\[hll_union_agg\([^\n]*\n[^\n]*functions=\[partial_hll_union_agg", plan)
+    assert_same_bag(out, [(1, 3), (2, 2), (3, 2), (4, 1)])
