@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeflow.functions.events import valid_events
+from edgeflow.operators.joins import partition_by_keys
 from edgeflow.plans.durable import save_table
 
 log = logging.getLogger(__name__)
@@ -129,10 +130,11 @@ def follow_back_prediction(
     fs = feats.select(F.col("account_id").alias("src"), *[F.col(c).alias(f"s_{c}") for c in ACCOUNT_FEATURES])
     fd = feats.select(F.col("account_id").alias("dst"), *[F.col(c).alias(f"d_{c}") for c in ACCOUNT_FEATURES])
     cols = [f"s_{c}" for c in ACCOUNT_FEATURES] + [f"d_{c}" for c in ACCOUNT_FEATURES]
+    # the followers of a hub are split in its join, and a cached partition holds about as many rows at any size
+    data = one_way.join(back, ["src", "dst"], "left").join(fd, "dst", "left")
     data = (
-        one_way.join(back, ["src", "dst"], "left")
+        partition_by_keys(data, follows_df.count(), "src")
         .join(fs, "src", "left")
-        .join(fd, "dst", "left")
         .fillna(0.0, subset=cols + ["label"])
         .withColumn("held_out", F.col("src") % holdout_mod == 0)
         .persist()

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from edgeflow.operators import neighbourhood as N, scoring, sketches
+from edgeflow.operators import joins, neighbourhood as N, scoring, sketches
 from edgeflow.plans import queries as Q
 from edgeflow.sources import tables as T
 
@@ -127,3 +127,15 @@ def test_sketches_are_merged_where_all_of_an_account_are(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"functions=\[hll_union_agg\([^\n]*\n[^\n]*functions=\[partial_hll_union_agg", plan)
     assert_same_bag(out, [(1, 3), (2, 2), (3, 2), (4, 1)])
+
+
+def test_follow_back_rows_get_partitions_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 2)
+    e = edges_df(spark, [(a, b) for a in range(1, 11) for b in (1, 11, a % 10 + 1)])
+    accounts = spark.range(1, 12).selectExpr(
+        "id AS account_id", "timestamp'2024-01-01' + make_dt_interval(int(id)) AS created_at", "'' AS bio", "'en' AS lang", "'name' AS display_name"
+    )
+    events = spark.createDataFrame([(1, 11, 1, "follow")], "event_id bigint, src bigint, dst bigint, action string")
+    scores, _ = scoring.follow_back_prediction(e, events, accounts)
+    assert scores.rdd.getNumPartitions() == 15
+    assert {r["src"] for r in scores.collect() if r["label"] == 1} == {1}
