@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeflow.operators.edges import vertices
+from edgeflow.operators.joins import partition_by_src, spread_to_salts
 from edgeflow.plans.durable import WorkTables, save_table
 
 # DuckDB over ``follows``: the smallest id among those that each account reaches and is reached by.
@@ -24,9 +25,13 @@ SELECT x.a AS id, min(x.b) AS component FROM r x JOIN r y ON x.a = y.b AND x.b =
 
 
 def _trimmed(edges: DataFrame, work: WorkTables) -> DataFrame:
-    """Edges that may lie on a cycle: their source is followed, and their target follows someone."""
+    """Edges that may lie on a cycle: their source is followed, and their target follows someone.
+
+    Each pass reads all edges, so it ends when a pass drops under one percent of them.  What is
+    left on no cycle is told apart by its colours.
+    """
     before = None
-    while (n := edges.count()) and n != before:
+    while (n := edges.count()) and (before is None or n < 0.99 * before):
         before = n
         followed, following = edges.select(F.col("dst").alias("src")).distinct(), edges.select(F.col("src").alias("dst")).distinct()
         edges = work.save(edges.join(followed, "src", "left_semi").join(following, "dst", "left_semi").select("src", "dst"))
@@ -40,12 +45,17 @@ def _colours(edges: DataFrame, work: WorkTables) -> DataFrame:
     own = ends.groupBy("id").agg(weight).select("id", F.struct("weight", "id").alias("colour"))
     colours = work.save(own)
     changed = colours
+    # partitioned once, so that a round only shuffles colours
+    edges, salts = partition_by_src(edges)
     while not changed.isEmpty():
-        sent = edges.join(changed.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(F.max("colour").alias("new"))
+        passed = spread_to_salts(changed.withColumnRenamed("id", "src"), salts, "src").hint("shuffle_hash")
+        sent = edges.join(passed, ["src", "salt"]).groupBy(F.col("dst").alias("id")).agg(F.max("colour").alias("new"))
         colours = work.save(colours.join(sent, "id", "left").select(
             "id", F.greatest("colour", "new").alias("colour"), F.coalesce(F.col("new") > F.col("colour"), F.lit(False)).alias("changed")
         ))
         changed, colours = colours.where("changed").drop("changed"), colours.drop("changed")
+    edges.unpersist()
+    salts.unpersist()
     return colours.select("id", F.col("colour.id").alias("colour"))
 
 

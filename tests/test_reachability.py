@@ -8,6 +8,7 @@ from helpers import assert_matches_sql, edges_df, follows_df
 
 from edgeflow.operators import cohesion, reachability, sketches
 from edgeflow.plans import queries as Q
+from edgeflow.plans.durable import WorkTables
 
 
 def _random_edges(seed, n=40, m=70):
@@ -43,6 +44,18 @@ def test_strong_components_and_separation(spark, edges):
         assert abs(counts[hops] - exact) <= 0.1 * exact
 
 
+def test_long_chains_are_not_trimmed_link_by_link(spark):
+    ring = [(i, (i + 1) % 3000) for i in range(3000)] + [(i, i ^ 1) for i in range(3000)]
+    chain = [(5000 + i, 5001 + i) for i in range(12)]
+    with WorkTables(spark, "trim-test") as work:
+        left = reachability._trimmed(edges_df(spark, ring + chain), work)
+        assert work.count == 1 and set(ring) <= set(map(tuple, left.collect()))
+    hub = [(i, i % 5) for i in range(600)] + [(0, i) for i in range(0, 600, 7)]
+    got = dict(map(tuple, reachability.strongly_connected_components(edges_df(spark, hub + chain)).collect()))
+    dist = _distances(hub + chain)
+    assert got == {a: min(b for b in {x for e in hub + chain for x in e} if (a, b) in dist and (b, a) in dist) for a in got}
+
+
 def test_strong_components_match_sql(spark, sf_small):
     assert_matches_sql(Q.strongly_connected_components(spark, sf_small), sf_small, reachability.STRONGLY_CONNECTED_COMPONENTS_SQL)
 
