@@ -118,6 +118,19 @@ def test_few_edges_get_few_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_known_degrees_spare_counting_edges(spark):
+    from edgeflow.operators.joins import partition_by_src
+
+    rows = [(1, i) for i in range(2, 400)] + [(i, 1) for i in range(2, 100)]
+    degrees = spark.createDataFrame([(1, 398)] + [(i, 1) for i in range(2, 100)], "id long, n long")
+    salted, salts = partition_by_src(edges_df(spark, rows), 4, degrees)
+    assert [r["id"] for r in salts.collect()] == [1]
+    assert salted.where("src = 1").select("salt").distinct().count() > 1
+    assert_same_bag(salted.select("src", "dst"), rows)
+    salted.unpersist()
+    salts.unpersist()
+
+
 def test_rounds_store_how_far_ranks_moved(spark):
     store, last = P.pagerank_rounds(edges_df(spark, [(1, 2), (2, 3), (3, 1), (3, 2)]), 3)
     earlier = {r["id"]: r["pr"] for r in store.load(last - 1).collect()}
